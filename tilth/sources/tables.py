@@ -1,0 +1,5 @@
+"""Parquet tables by name."""
+
+from tilth.session import read_table
+
+__all__ = ["read_table"]
