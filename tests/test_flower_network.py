@@ -41,3 +41,17 @@ def test_sharded_job_learns_and_logs(spark, sf_dir, scratch):
     assert abs(back[-1].loss - hist[-1].loss) < 1e-4
     first = {r.line_no: r.value for r in lines.collect()}
     assert first[1].startswith("Final Test Loss: ") and first[3] == "Epoch\tLoss\tAccuracy"
+
+
+def test_barrier_and_per_epoch_training_agree(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(203, 4))
+    y = (x[:, 0] > 0).astype(int) + (x[:, 2] > 0.5).astype(int)
+    rows = [(i * 7 + 3, [float(v) for v in x[i]], int(y[i])) for i in range(203)]
+    df = spark.createDataFrame(rows, "sample_id long, features array<double>, label int")
+    cfg = N.dense_config(shards=4, epochs=3)
+    a = fit_sharded(df, cfg, mode="epochs")
+    b = fit_sharded(df, cfg, mode="barrier")
+    assert [h["epoch"] for h in a.history] == [h["epoch"] for h in b.history] == [1, 2, 3]
+    assert np.allclose([h["loss"] for h in a.history], [h["loss"] for h in b.history], rtol=1e-12)
+    assert np.allclose(a.params, b.params, rtol=1e-12, atol=1e-14)

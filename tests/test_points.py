@@ -89,3 +89,11 @@ def test_point_kmeans_job(spark, sf_dir, scratch):
     assert back.columns == ["x", "y", "prediction"]
     assert back.count() == rows[0].points + rows[1].points
     assert spark.read.parquet(f"{scratch}/job/rejects").count() > 0
+
+
+def test_kmeans_queries_match_reference_lloyd(spark, sf_dir, scratch):
+    assert_same_rows(points.fit_kmeans_job(spark, sf_dir, model_dir=f"{scratch}/m"), sf_dir, points.FIT_KMEANS_SQL, rel=1e-9)
+    assert_same_rows(points.cluster_assignments(spark, sf_dir, output_dir=f"{scratch}/a"), sf_dir, points.CLUSTER_ASSIGNMENTS_SQL)
+    assert_same_rows(points.cluster_members(spark, sf_dir), sf_dir, points.CLUSTER_MEMBERS_SQL)
+    assert_same_rows(points.point_silhouette(spark, sf_dir), sf_dir, points.POINT_SILHOUETTE_SQL, rel=1e-9)
+    assert_same_rows(points.point_kmeans_job(spark, sf_dir, output_dir=f"{scratch}/j"), sf_dir, points.POINT_KMEANS_JOB_SQL, rel=1e-9)

@@ -70,13 +70,19 @@ class LinearSvmModel:
 
 
 def fit_linear_svm(
-    train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 10, reg: float = 0.1
+    train: DataFrame,
+    features: str = "features",
+    label: str = "label",
+    max_iter: int = 10,
+    reg: float = 0.1,
+    parallelism: int = 4,
 ) -> LinearSvmModel:
     """One hinge-loss, L2-regularised linear classifier per class against the
-    rest, on standardised features with an intercept."""
+    rest, on standardised features with an intercept.  Up to ``parallelism``
+    per-class fits run as concurrent jobs over the same cached input."""
     data = with_vector(train.select(features, label), features, "__vec")
     svc = LinearSVC(maxIter=max_iter, regParam=reg, featuresCol="__vec", labelCol=label)
-    ovr = OneVsRest(classifier=svc, featuresCol="__vec", labelCol=label)
+    ovr = OneVsRest(classifier=svc, featuresCol="__vec", labelCol=label, parallelism=parallelism)
     return LinearSvmModel(ovr.fit(data), features)
 
 

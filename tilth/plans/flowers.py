@@ -31,17 +31,22 @@ MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SEED = 42
 
 
-def unique_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once (repeated rows are identical copies)."""
-    return samples.dropDuplicates(["sample_id"])
+def unique_samples(samples: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
+    """Each sample once.  Repeated rows are identical copies, so a hash
+    distinct over the id and the needed columns removes them while shuffling
+    only those columns."""
+    if cols is None:
+        return samples.distinct()
+    return samples.select("sample_id", *[c for c in cols if c != "sample_id"]).distinct()
 
 
 def labelled_flowers(samples: DataFrame) -> DataFrame:
-    """Samples with all four measurements and a species, each once."""
+    """(sample_id, measurements, species) of samples with all four
+    measurements and a species, each once."""
     cond = F.col("species").isNotNull()
     for c in MEASUREMENTS:
         cond = cond & F.col(c).isNotNull()
-    return unique_samples(samples.where(cond))
+    return unique_samples(samples.where(cond), (*MEASUREMENTS, "species"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_feature_means_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and the mean of each measurement per species (NULL species
     is a group; NULL measurements are skipped)."""
-    flowers = unique_samples(_samples(spark, data_dir))
+    flowers = unique_samples(_samples(spark, data_dir), (*MEASUREMENTS, "species"))
     return flowers.groupBy("species").agg(F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in MEASUREMENTS])
 
 

@@ -24,8 +24,9 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_predictions(preds: DataFrame) -> DataFrame:
-    """Each (model, example_id) row once."""
-    return preds.dropDuplicates(["model", "example_id"])
+    """Each (model, example_id) row once: repeated rows are identical copies,
+    so a hash distinct over the scored columns removes them."""
+    return preds.select("model", "example_id", "prediction", "label").distinct()
 
 
 def as_class_ids(preds: DataFrame) -> DataFrame:

@@ -298,3 +298,5 @@ SELECT Gender, avg(CASE WHEN regexp_matches(replace(Salary, ',', ''), '{_NUM}')
          AS Average_Salary
 FROM worker_records GROUP BY Gender
 """
+
+STAFF_SALARY_MEAN_JSON_SQL = STAFF_SALARY_MEAN_SQL_SQL.replace("AS Average_Salary", 'AS "Average Salary"')

@@ -18,8 +18,9 @@ RECORD_KEY = ("run_id", "epoch", "shard", "batch")
 
 
 def unique_batches(batches: DataFrame) -> DataFrame:
-    """Each batch record once."""
-    return batches.dropDuplicates(list(RECORD_KEY))
+    """Each batch record once: a second delivery is an identical copy, so a
+    hash distinct over the record key and its values removes it."""
+    return batches.select(*RECORD_KEY, "n", "loss").distinct()
 
 
 def epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
