@@ -9,6 +9,7 @@ flower has all four measurements and a species.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,11 +137,19 @@ def _class_count(df: DataFrame) -> int:
     return df.select("label").distinct().count()
 
 
+def _train_part(data: DataFrame) -> DataFrame:
+    """The training rows, cached: every solver iteration passes over them."""
+    return data.where(F.col("part") == "train").select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_linear_svm_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the one-vs-rest SVM on the training part, save it, and return
     intercept and coefficients per class."""
-    data = prepared_flowers(spark, data_dir)
-    model = _svm(data.where(F.col("part") == "train"))
+    train = _train_part(prepared_flowers(spark, data_dir))
+    try:
+        model = _svm(train)
+    finally:
+        train.unpersist()
     model.save(model_dir or fresh_dir(spark, "flower-svm-model"))
     return model.coefficients(spark)
 
@@ -149,8 +158,11 @@ def fit_mlp_job(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """Fit the [4, 5, k] perceptron, k from the distinct label count; save it
     and return layer sizes and weights."""
     data = prepared_flowers(spark, data_dir)
-    train = data.where(F.col("part") == "train")
-    model = _mlp(train, _class_count(data))
+    train = _train_part(data)
+    try:
+        model = _mlp(train, _class_count(data))
+    finally:
+        train.unpersist()
     model.save(model_dir or fresh_dir(spark, "flower-mlp-model"))
     return model.weights_table(spark)
 
@@ -158,15 +170,22 @@ def fit_mlp_job(spark: SparkSession, data_dir: str, model_dir: str | None = None
 def score_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled flower scored by the SVM trained on the training part."""
     data = prepared_flowers(spark, data_dir)
-    model = _svm(data.where(F.col("part") == "train"))
+    train = _train_part(data)
+    try:
+        model = _svm(train)
+    finally:
+        train.unpersist()
     return model.transform(data).select("sample_id", "part", "label", "prediction")
 
 
 def _held_out_job(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None) -> DataFrame:
     data = prepared_flowers(spark, data_dir)
-    train = data.where(F.col("part") == "train")
+    train = _train_part(data)
+    try:
+        model = _svm(train) if kind == "svm" else _mlp(train, _class_count(data))
+    finally:
+        train.unpersist()
     test = data.where(F.col("part") == "test")
-    model = _svm(train) if kind == "svm" else _mlp(train, _class_count(data))
     scored = model.transform(test).select("sample_id", "prediction", "label")
     acc = accuracy(scored).first()["accuracy"]
     print(f"{kind} held-out accuracy: {acc:.4f}")
@@ -190,7 +209,7 @@ def flower_two_model_comparison(spark: SparkSession, data_dir: str, output_dir:
     and feeds both fits.  Writes each model's CSV and prints both
     accuracies."""
     data = prepared_flowers(spark, data_dir)
-    train = data.where(F.col("part") == "train").persist()
+    train = _train_part(data)
     try:
         test = data.where(F.col("part") == "test")
         classes = _class_count(data)
