@@ -101,3 +101,33 @@ def test_small_helpers(spark):
     cells = confusion_cells(spark.createDataFrame([(0, 0), (0, 2), (1, 0)], "label int, prediction int"))
     wide = {r.label: (r["0"], r["1"], r["2"]) for r in confusion_matrix_wide(cells).collect()}
     assert wide == {0: (1, 0, 1), 1: (1, 0, 0), 2: (0, 0, 0)}
+
+
+def test_named_operators(spark, small_dir):
+    import numpy as np
+
+    from tilth.operators.classifiers import fit_linear_svm, score_classifier
+    from tilth.operators.clustering import Centres, assign_clusters, cluster_summary
+    from tilth.operators.metrics import confusion_matrix, epoch_history_with_validation
+    from tilth.operators.networks import fit_dense_net, score_dense_net
+
+    pts = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (9.0, 9.0), (9.0, 8.0)], "x double, y double")
+    centres = Centres([[0.0, 0.5], [9.0, 8.5]], [2, 2], ("x", "y"))
+    summary = cluster_summary(assign_clusters(pts, centres), centres).orderBy("cluster").collect()
+    assert [(r.cluster, r.points, r.k) for r in summary] == [(0, 2, 2), (1, 2, 2)] and summary[0].silhouette > 0.9
+    wide = confusion_matrix(spark.createDataFrame([(0, 1), (1, 1)], "label int, prediction int"), wide=True)
+    assert {r.label: (r["0"], r["1"]) for r in wide.collect()} == {0: (0, 1), 1: (0, 1)}
+    batches = spark.createDataFrame([(1, 1, 16, 1.0)], "run_id long, epoch int, n int, loss double")
+    val = spark.createDataFrame([(1, 1, 0.5)], "run_id long, epoch int, accuracy double")
+    assert epoch_history_with_validation(batches, val).first().accuracy == 0.5
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(120, 4))
+    y = (x[:, 0] > 0).astype(int)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(y[i])) for i in range(120)], "sid long, features array<double>, label int")
+    res = fit_dense_net(df, "sid", sizes=(4, 6, 2), epochs=5, batch_size=16, lr=0.05, shards=2, validation=df)
+    assert len(res.history) == 5 and res.history[-1]["accuracy"] > 0.8
+    scored = score_dense_net(df.selectExpr("sid", "features[0] a", "features[1] b", "features[2] c", "features[3] d", "label"), ["a", "b", "c", "d"], res.params, (4, 6, 2))
+    assert scored.where("prediction = label").count() / 120 > 0.8
+    svm = fit_linear_svm(df.withColumn("label", df.label.cast("double")), max_iter=10)
+    assert score_classifier(svm, df).where("prediction = label").count() / 120 > 0.8

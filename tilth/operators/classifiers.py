@@ -138,3 +138,8 @@ def fit_mlp(
         labelCol=label,
     )
     return PerceptronModel(mlp.fit(data), features)
+
+
+def score_classifier(model: LinearSvmModel | PerceptronModel, df: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Append the predicted class id (double) of a fitted SVM or perceptron."""
+    return model.transform(df, prediction)

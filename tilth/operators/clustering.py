@@ -125,3 +125,11 @@ def silhouette(assigned: DataFrame, names: Sequence[str] = ("x", "y"), cluster:
     b = F.least(*others) if len(others) > 1 else others[0]
     score = F.when(own_n <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
     return assigned.agg(F.avg(score).alias("silhouette"))
+
+
+def cluster_summary(assigned: DataFrame, centres: Centres, names: Sequence[str] = ("x", "y"), cluster: str = "prediction") -> DataFrame:
+    """One row per cluster: id, centre, member count, k and the silhouette of
+    the whole assignment."""
+    spark = assigned.sparkSession
+    score = silhouette(assigned, names, cluster).first()["silhouette"]
+    return centres.table(spark).withColumn("k", F.lit(len(centres.coords))).withColumn("silhouette", F.lit(score))

@@ -184,3 +184,18 @@ def epoch_history(batches: DataFrame, keys: Sequence[str] = ("run_id", "epoch"))
         (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss_by_sample"),
         F.avg("loss").alias("loss_by_batch"),
     )
+
+
+def confusion_matrix(
+    df: DataFrame, by: str | Sequence[str] = (), prediction: str = "prediction", label: str = "label", wide: bool = False
+) -> DataFrame:
+    """Count per (true, predicted) pair over the class grid, zero cells
+    included; ``wide`` pivots predicted classes into columns."""
+    cells = confusion_cells(df, by, prediction, label)
+    return confusion_matrix_wide(cells, by, label, prediction) if wide else cells
+
+
+def epoch_history_with_validation(batches: DataFrame, validation: DataFrame, keys: Sequence[str] = ("run_id", "epoch")) -> DataFrame:
+    """Per-epoch losses joined with a per-epoch validation table (for example
+    held-out accuracy), NULL where an epoch has no validation row."""
+    return epoch_history(batches, keys).join(validation, list(keys), "left")
