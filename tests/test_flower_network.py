@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tilth.operators import network_kernels as K
-from tilth.operators.networks import TrainConfig, fit_sharded
+from tilth.operators.networks import fit_sharded
 from tilth.plans import flower_network as N
 from tilth.sources.training_logs import epoch_rows, scan_training_logs
 

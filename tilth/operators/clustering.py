@@ -37,20 +37,23 @@ class Centres:
         return spark.createDataFrame(rows, f"cluster int, {cols}, points bigint")
 
 
-def _sq_distances(names: Sequence[str], coords: list[list[float]]) -> list[Column]:
+def _scores(names: Sequence[str], coords: list[list[float]]) -> list[Column]:
+    """Per centre ``|c|^2 - 2 p.c``: the squared distance minus ``|p|^2``,
+    which is the same for every centre, so the smallest score is the nearest
+    centre.  Each coordinate appears once per centre."""
     out = []
     for c in coords:
-        d = None
+        s = F.lit(float(sum(v * v for v in c)))
         for n, v in zip(names, c):
-            term = (F.col(n) - F.lit(float(v))) * (F.col(n) - F.lit(float(v)))
-            d = term if d is None else d + term
-        out.append(d)
+            s = s - F.lit(2.0 * float(v)) * F.col(n)
+        out.append(s)
     return out
 
 
 def nearest_centre(names: Sequence[str], coords: list[list[float]]) -> Column:
-    """0-based id of the nearest centre, the smaller id on an exact tie."""
-    arr = F.array(*_sq_distances(names, coords))
+    """0-based id of the nearest centre (squared Euclidean), the smaller id on
+    a tie."""
+    arr = F.array(*_scores(names, coords))
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 

@@ -9,7 +9,6 @@ flower has all four measurements and a species.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from tilth.operators.features import (
     stratified_split,
 )
 from tilth.operators.metrics import accuracy, cross_entropy
-from tilth.session import fresh_dir, read_table
+from tilth.session import fresh_dir, read_table, sized_for_iterations
 from tilth.sources.csv import sink_predictions
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -137,9 +136,15 @@ def _class_count(df: DataFrame) -> int:
     return df.select("label").distinct().count()
 
 
+# Approximate in-memory size of one training row: four doubles, a label and
+# row overhead.
+TRAIN_ROW_BYTES = 96
+
+
 def _train_part(data: DataFrame) -> DataFrame:
-    """The training rows, cached: every solver iteration passes over them."""
-    return data.where(F.col("part") == "train").select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    """The training rows, cached and sized: every solver iteration passes
+    over them."""
+    return sized_for_iterations(data.where(F.col("part") == "train").select("features", "label"), TRAIN_ROW_BYTES)
 
 
 def fit_linear_svm_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -76,3 +76,29 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def sized_for_iterations(df: DataFrame, row_bytes: int) -> DataFrame:
+    """Persist ``df`` for an iterative solver with a partition count fitted to
+    its size.
+
+    Each solver iteration is a job with one task per partition, so a small
+    training set spread over many partitions pays task overhead on every
+    iteration.  The rows are counted once (which also fills the cache) and
+    the partitions are merged, without a shuffle, down to one per
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of data; large inputs
+    keep their partitioning.  Returns the persisted frame to use and release.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    target = int(str(df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864")).rstrip("b"))
+    wanted = max(1, -(-rows * row_bytes // max(target, 1)))
+    current = cached.rdd.getNumPartitions()
+    if wanted >= current:
+        return cached
+    narrow = cached.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow.count()
+    cached.unpersist()
+    return narrow
