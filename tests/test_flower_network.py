@@ -55,3 +55,13 @@ def test_barrier_and_per_epoch_training_agree(spark):
     assert [h["epoch"] for h in a.history] == [h["epoch"] for h in b.history] == [1, 2, 3]
     assert np.allclose([h["loss"] for h in a.history], [h["loss"] for h in b.history], rtol=1e-12)
     assert np.allclose(a.params, b.params, rtol=1e-12, atol=1e-14)
+
+
+def test_sequential_job_and_resume(spark, small_dir, scratch):
+    hist = N.flower_dense_net_job(spark, small_dir, output_dir=f"{scratch}/log").orderBy("epoch").collect()
+    assert [r.epoch for r in hist] == list(range(1, 51))
+    assert all(math.isfinite(r.loss) and r.loss >= 0 for r in hist)
+    resumed = N.resume_dense_net_training(spark, small_dir, stop_after=3).orderBy("epoch").collect()
+    assert [r.epoch for r in resumed] == list(range(1, 51))
+    assert {r.run for r in resumed if r.epoch <= 3} == {"first"} and {r.run for r in resumed if r.epoch > 3} == {"resumed"}
+    assert all(math.isfinite(r.loss) for r in resumed)
