@@ -144,3 +144,12 @@ def test_cross_entropy_stable(spark):
     df = spark.createDataFrame([([1000.0, 0.0], 0), ([1.0, 3.0, 3.0], 1)], "z array<double>, y int")
     rows = df.select(cross_entropy("z", "y").alias("l"), argmax_class("z").alias("p")).collect()
     assert rows[0].l == 0.0 and rows[1].p == 1
+
+
+def test_model_report(spark, small_dir):
+    rep = flowers.flower_model_report(spark, small_dir).collect()
+    for model in ("svm", "mlp"):
+        rows = {(r.row_kind, r["class"]): r for r in rep if r.model == model}
+        acc = rows[("accuracy", None)]
+        assert acc.precision == acc.recall == acc.f1 and acc.precision >= 0.8
+        assert sum(r.support for (kind, _), r in rows.items() if kind == "class") == acc.support

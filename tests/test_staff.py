@@ -121,3 +121,15 @@ def test_group_with_only_bad_values(spark):
     assert with_bad == {"X": None, "Y": 5.0}
     dropped = {r["gender"] for r in group_mean(parsed.where(F.col("reason").isNull()), "gender", "salary").collect()}
     assert dropped == {"Y"}
+
+
+def test_state_by_file_matches_sql_and_merges(spark, sf_dir):
+    df = staff.salary_state_by_file(spark, sf_dir)
+    assert_same_rows(df, sf_dir, staff.SALARY_STATE_BY_FILE_SQL)
+    from tilth.operators.aggregate import merge_sum_count
+
+    merged = {r.gender: (r.total, r.n) for r in merge_sum_count(df, "gender").collect()}
+    direct = {r.gender: (r.total, r.n) for r in staff.salary_sum_count_by_gender(spark, sf_dir).collect()}
+    assert merged.keys() == direct.keys()
+    for k in merged:
+        assert merged[k][1] == direct[k][1] and merged[k][0] == pytest.approx(direct[k][0], rel=1e-12)

@@ -231,6 +231,31 @@ def flower_two_model_comparison(spark: SparkSession, data_dir: str, output_dir:
     return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double")
 
 
+def flower_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with accuracy, macro and
+    weighted rows, of the SVM and the perceptron trained on the same
+    training part and scored on the held-out part."""
+    from tilth.operators.metrics import classification_report, confusion_cells
+
+    data = prepared_flowers(spark, data_dir)
+    train = _train_part(data)
+    try:
+        classes = _class_count(data)
+        models = (("svm", _svm(train)), ("mlp", _mlp(train, classes)))
+    finally:
+        train.unpersist()
+    test = data.where(F.col("part") == "test")
+    scored = None
+    for name, model in models:
+        part = model.transform(test).select(
+            F.lit(name).alias("model"), F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    return classification_report(confusion_cells(scored, by="model"), by="model").select(
+        "model", "row_kind", "class", "precision", "recall", "f1", "support"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Fixed-weight flower network
 # ---------------------------------------------------------------------------

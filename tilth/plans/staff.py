@@ -81,6 +81,20 @@ def salary_sum_count_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_sum_count(good, "gender", "salary").select("gender", "total", "n", "mean")
 
 
+def salary_state_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mergeable (total, n) salary state per export file and gender, with the
+    file's landing time.
+
+    When a file lands late or is delivered again, only its own rows change;
+    adding the states of all files by gender gives the per-gender totals.
+    """
+    lines = read_table(spark, data_dir, "staff_lines")
+    good = drop_malformed(parse_staff_lines(lines, keep=("source", "loaded_at")))
+    return good.groupBy("source", "gender").agg(
+        F.sum("salary").alias("total"), F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("loaded_at")
+    )
+
+
 def salary_mean_by_gender(lines: DataFrame) -> DataFrame:
     """Plain mean salary per gender text over valid lines."""
     return valid_lines(lines).groupBy("gender").agg(F.avg("salary").alias("average_salary"))
@@ -300,3 +314,8 @@ FROM worker_records GROUP BY Gender
 """
 
 STAFF_SALARY_MEAN_JSON_SQL = STAFF_SALARY_MEAN_SQL_SQL.replace("AS Average_Salary", 'AS "Average Salary"')
+
+SALARY_STATE_BY_FILE_SQL = _PARSED_LINES_CTE + """
+SELECT source, gender, sum(salary) AS total, count(*) AS n, max(loaded_at) AS loaded_at
+FROM lines WHERE reason IS NULL GROUP BY source, gender
+"""
