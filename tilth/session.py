@@ -63,9 +63,10 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if sc.applicationId in _SHIPPED or "site-packages" in pkg_dir.split(os.sep):
+        # Installed packages are present on every executor already.
+        return
     root = os.path.dirname(pkg_dir)
     target = os.path.join(tempfile.mkdtemp(prefix="tilth-pyfiles-"), "tilth.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
