@@ -24,7 +24,7 @@ from tilth.operators.features import (
     stratified_split,
 )
 from tilth.operators.metrics import accuracy, cross_entropy
-from tilth.session import fresh_dir, read_table, sized_for_iterations
+from tilth.session import fresh_dir, materialize, read_table, sized_for_iterations
 from tilth.sources.csv import sink_predictions
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -251,7 +251,10 @@ def flower_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("model"), F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
         )
         scored = part if scored is None else scored.unionByName(part)
-    return classification_report(confusion_cells(scored, by="model"), by="model").select(
+    # The report reads the confusion cells several times; checkpoint that
+    # small table so the models score the held-out rows only once.
+    cells = materialize(confusion_cells(scored, by="model"))
+    return classification_report(cells, by="model").select(
         "model", "row_kind", "class", "precision", "recall", "f1", "support"
     )
 

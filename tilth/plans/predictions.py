@@ -88,6 +88,11 @@ def export_prediction_files(
     return export_predictions(_predictions(spark, data_dir), base, single_file)
 
 
+def confusion(scored: DataFrame) -> DataFrame:
+    """Confusion cells per model over its class grid."""
+    return confusion_cells(scored, by="model")
+
+
 def prediction_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classification report per model from written prediction files.
 
@@ -109,8 +114,9 @@ def prediction_report_job(spark: SparkSession, data_dir: str, output_dir: str |
         return spark.createDataFrame(
             [], "model string, row_kind string, class int, precision double, recall double, f1 double, support bigint"
         )
-    cells = confusion_cells(back, by="model")
-    cells.write.mode("overwrite").parquet(f"{base}/confusion")
+    confusion(back).write.mode("overwrite").parquet(f"{base}/confusion")
+    # The report reads the cells several times: use the written table.
+    cells = spark.read.parquet(f"{base}/confusion")
     for r in accuracy(back, by="model").orderBy("model").collect():
         print(f"{r['model']}: accuracy {r['accuracy']:.4f} over {r['rows']} rows")
     return classification_report(cells, by="model").select(

@@ -44,8 +44,17 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     Reliable checkpoints live in the shared checkpoint folder, so a lost
     executor does not force a recompute from the start of the lineage.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    # Writing a checkpoint is a second job over the same lineage; keep the
+    # rows cached meanwhile so they are computed once.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=eager)
+    finally:
+        if eager:
+            cached.unpersist()
 
 
 _SHIPPED: set[str] = set()
