@@ -131,3 +131,12 @@ def test_named_operators(spark, small_dir):
     assert scored.where("prediction = label").count() / 120 > 0.8
     svm = fit_linear_svm(df.withColumn("label", df.label.cast("double")), max_iter=10)
     assert score_classifier(svm, df).where("prediction = label").count() / 120 > 0.8
+
+
+def test_byte_size_settings():
+    from tilth.session import byte_size
+
+    assert byte_size("67108864b") == 64 << 20
+    assert byte_size("64m") == 64 << 20 and byte_size("1g") == 1 << 30 and byte_size("100") == 100
+    with pytest.raises(ValueError):
+        byte_size("lots")

@@ -88,6 +88,16 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def byte_size(text: str) -> int:
+    """A Spark byte-size setting (``67108864b``, ``64m``, ``1g``) in bytes."""
+    import re
+
+    m = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)(?:i?b)?\s*", str(text).lower())
+    if not m:
+        raise ValueError(f"not a byte size: {text!r}")
+    return int(m.group(1)) * 1024 ** "_kmgtp".index(m.group(2) or "_")
+
+
 def sized_for_iterations(df: DataFrame, row_bytes: int) -> DataFrame:
     """Persist ``df`` for an iterative solver with a partition count fitted to
     its size.
@@ -103,7 +113,7 @@ def sized_for_iterations(df: DataFrame, row_bytes: int) -> DataFrame:
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = cached.count()
-    target = int(str(df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864")).rstrip("b"))
+    target = byte_size(df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
     wanted = max(1, -(-rows * row_bytes // max(target, 1)))
     current = cached.rdd.getNumPartitions()
     if wanted >= current:
