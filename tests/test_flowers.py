@@ -153,3 +153,17 @@ def test_model_report(spark, small_dir):
         acc = rows[("accuracy", None)]
         assert acc.precision == acc.recall == acc.f1 and acc.precision >= 0.8
         assert sum(r.support for (kind, _), r in rows.items() if kind == "class") == acc.support
+
+
+def test_null_group_is_a_group(spark):
+    from tilth.functions.hashing import seeded_hash
+    from tilth.operators.features import rank_within_groups
+
+    df = spark.createDataFrame([(i, None if i % 3 == 0 else "a") for i in range(30)], "id long, g string")
+    ranked = rank_within_groups(df, ["g"], seeded_hash("id", 1), "id").collect()
+    assert len(ranked) == 30
+    assert sorted(r["rank"] for r in ranked if r.g is None) == list(range(1, 11))
+    split = stratified_split(df, "id", "g").collect()
+    assert len(split) == 30
+    assert sum(1 for r in split if r.part == "test") == 6
+    assert sum(1 for r in split if r.part == "test" and r.g is None) == 2

@@ -99,11 +99,26 @@ def rank_within_groups(
     counts = with_h.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.withColumn("__off", F.sum("__n").over(running) - F.col("__n")).drop("__n")
-    joined = with_h.join(offsets, [*groups, "__b"], "inner")
+    joined = _join_null_safe(with_h, offsets, groups, ["__b"])
     inner = Window.partitionBy(*groups, "__b").orderBy("__h", id_col)
     return joined.withColumn(rank, F.col("__off") + F.row_number().over(inner)).drop("__h", "__b", "__off")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, null_safe_keys: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Inner join keeping the left columns, where NULL matches NULL on
+    ``null_safe_keys`` (a NULL group is a group like any other)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in right.columns])
+    cond = None
+    for k in null_safe_keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    for k in keys:
+        c = left[k] == renamed[f"__r_{k}"]
+        cond = c if cond is None else cond & c
+    extra = [F.col(f"__r_{c}").alias(c) for c in right.columns if c not in (*null_safe_keys, *keys)]
+    return left.join(renamed, cond, "inner").select(*[left[c] for c in left.columns], *extra)
+
+
 def stratified_quotas(counts: list[tuple[str, int]], test_size: float = 0.2) -> dict[str, int]:
     """Test rows per class: ``ceil(test_size * n)`` in total, each class the floor
     of its proportional share, the rest to the largest remainders (ties to the
@@ -117,7 +132,7 @@ def stratified_quotas(counts: list[tuple[str, int]], test_size: float = 0.2) ->
     quotas = {name: (n_test * n) // total for name, n in counts}
     remainders = {name: (n_test * n) % total for name, n in counts}
     left = n_test - sum(quotas.values())
-    for name, _ in sorted(counts, key=lambda c: (-remainders[c[0]], c[0]))[:left]:
+    for name, _ in sorted(counts, key=lambda c: (-remainders[c[0]], c[0] is None, c[0]))[:left]:
         quotas[name] += 1
     return quotas
 
@@ -140,7 +155,7 @@ def stratified_split(
         StructType([StructField(label_col, df.schema[label_col].dataType, True), StructField("__quota", LongType())]),
     )
     ranked = rank_within_groups(df, [label_col], seeded_hash(id_col, seed), id_col, rank="__rank")
-    with_quota = ranked.join(F.broadcast(quota_df), label_col, "inner")
+    with_quota = _join_null_safe(ranked, F.broadcast(quota_df), [label_col])
     part = F.when(F.col("__rank") <= F.col("__quota"), F.lit("test")).otherwise(F.lit("train"))
     return with_quota.withColumn(out, part).drop("__rank", "__quota")
 
