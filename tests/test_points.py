@@ -97,3 +97,29 @@ def test_kmeans_queries_match_reference_lloyd(spark, sf_dir, scratch):
     assert_same_rows(points.cluster_members(spark, sf_dir), sf_dir, points.CLUSTER_MEMBERS_SQL)
     assert_same_rows(points.point_silhouette(spark, sf_dir), sf_dir, points.POINT_SILHOUETTE_SQL, rel=1e-9)
     assert_same_rows(points.point_kmeans_job(spark, sf_dir, output_dir=f"{scratch}/j"), sf_dir, points.POINT_KMEANS_JOB_SQL, rel=1e-9)
+
+
+def test_point_rule_matches_plain_python(spark):
+    import random
+    import re
+
+    token = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", re.ASCII)
+
+    def expected(line):
+        toks = line.split()
+        if not toks:
+            return None, None, "blank"
+        if len(toks) < 2:
+            return None, None, "one_token"
+        if not (token.fullmatch(toks[0]) and token.fullmatch(toks[1])):
+            return None, None, "not_a_number"
+        return float(toks[0]), float(toks[1]), None
+
+    rng = random.Random(5)
+    pieces = ["1", "2.5", "-3", ".5", "5.", "1e3", "x", "1,5", ";", "-", "7", "\t", " ", "  ", "+2E-2", "4.1;2.2"]
+    lines = ["", "   ", "3.25", "x y", "1,5 2,3", "\t1  2  3 ", "1 2"]
+    while len(lines) < 2000:
+        lines.append("".join(rng.choice(pieces) + rng.choice(["", " ", "\t"]) for _ in range(rng.randint(1, 5))))
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    for r in scan_points(df).collect():
+        assert (r.x, r.y, r.reason) == expected(lines[r.line_id]), repr(lines[r.line_id])
