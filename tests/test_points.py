@@ -14,7 +14,7 @@ def test_scan_matches_sql(spark, sf_dir):
 def test_scan_edges(spark):
     rows = [(1, "\t 1.5   -2e1  7"), (2, ""), (3, "   "), (4, "3.25"), (5, "4.1;2.2"), (6, "x y"), (7, "1,5 2,3"), (8, ".5 5. "), (9, "1 - 2")]
     df = spark.createDataFrame(rows, "line_id long, value string")
-    got = {r.line_id: (r.x, r.y, r.reason) for r in scan_points(df).collect()}
+    got = {r.line_id: (r.x, r.y, r.reason) for r in scan_points(df, on_bad="keep").collect()}
     assert got[1] == (1.5, -20.0, None)
     assert got[2][2] == "blank" and got[3][2] == "blank"
     assert got[4][2] == "one_token" and got[5][2] == "one_token"
@@ -121,5 +121,21 @@ def test_point_rule_matches_plain_python(spark):
     while len(lines) < 2000:
         lines.append("".join(rng.choice(pieces) + rng.choice(["", " ", "\t"]) for _ in range(rng.randint(1, 5))))
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
-    for r in scan_points(df).collect():
+    for r in scan_points(df, on_bad="keep").collect():
         assert (r.x, r.y, r.reason) == expected(lines[r.line_id]), repr(lines[r.line_id])
+
+
+def test_point_files_fail_fast_by_default(spark, scratch):
+    from tilth.sources.points import scan_point_files
+
+    with open(f"{scratch}/p.txt", "w") as fh:
+        fh.write("1 2\n3 4 5\n")
+    assert scan_point_files(spark, f"{scratch}/p.txt").count() == 2
+    with open(f"{scratch}/bad.txt", "w") as fh:
+        fh.write("1 2\nx y\n")
+    with pytest.raises(Exception, match="bad point line"):
+        scan_point_files(spark, f"{scratch}/bad.txt").collect()
+    with pytest.raises(Exception, match="bad point line"):
+        scan_point_files(spark, f"{scratch}/bad.txt").count()
+    kept = scan_point_files(spark, f"{scratch}/bad.txt", on_bad="keep").collect()
+    assert sorted(r.reason or "" for r in kept) == ["", "not_a_number"]

@@ -42,6 +42,8 @@ def test_bad_epoch_line_fails(spark):
     df = spark.createDataFrame(lines, "run_id long, line_no int, value string")
     with pytest.raises(Exception, match="not a numeric epoch line"):
         epoch_rows(df).collect()
+    with pytest.raises(Exception, match="not a numeric epoch line"):
+        epoch_rows(df).count()
     ok = epoch_rows(df.where("line_no < 6")).collect()
     assert [(r.epoch, r.loss, r.accuracy) for r in ok] == [(1, 0.5, 0.9)]
 

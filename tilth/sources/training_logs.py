@@ -41,10 +41,12 @@ def epoch_rows(lines: DataFrame, run: str = "run_id", line_no: str = "line_no",
     acc = _number(F.get("__f", 2))
     bad = epoch.isNull() | loss.isNull() | acc.isNull()
     failure = F.raise_error(F.concat(F.lit("not a numeric epoch line in run "), F.col(run).cast("string"), F.lit(": "), F.col(value)))
-    return body.select(
+    # The check is a filter, so it runs whatever columns a later step reads.
+    checked = body.where(F.coalesce(F.when(bad, failure.cast("boolean")), F.lit(True)))
+    return checked.select(
         run,
         F.col(line_no).cast("int").alias(line_no),
-        F.when(bad, failure.cast("int")).otherwise(epoch).alias("epoch"),
+        epoch.alias("epoch"),
         loss.alias("loss"),
         acc.alias("accuracy"),
     )
