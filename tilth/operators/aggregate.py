@@ -83,3 +83,14 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def preview_unique(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The rows of the ``n`` smallest keys, repeated identical rows once.
+
+    Only the key column is shuffled (deduplicated map-side) to find the
+    ``n`` keys; those few keys are broadcast back to select their rows, so the
+    full rows never cross the network.
+    """
+    keys = df.select(key).distinct().orderBy(key).limit(n)
+    return df.join(F.broadcast(keys), key, "left_semi").distinct().orderBy(key)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.aggregate import distinct_count, preview
+from tilth.operators.aggregate import distinct_count, preview_unique
 from tilth.operators.classifiers import fit_linear_svm, fit_mlp
 from tilth.operators.dense import FLOWER_NET_SIZES, dense_logits_sql, formula_weights, parameter_count, score_dense
 from tilth.operators.features import (
@@ -67,7 +67,7 @@ def distinct_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five samples with the smallest ids, all columns as stored."""
-    return preview(unique_samples(_samples(spark, data_dir)), 5, order_by=["sample_id"])
+    return preview_unique(_samples(spark, data_dir), "sample_id", 5)
 
 
 def species_index_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
