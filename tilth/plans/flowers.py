@@ -136,6 +136,17 @@ def _class_count(df: DataFrame) -> int:
     return df.select("label").distinct().count()
 
 
+def _fit_both(train: DataFrame, classes: int):
+    """Fit the SVM and the perceptron on the same cached training rows; the
+    two fits are independent, so their jobs run side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        svm = pool.submit(_svm, train)
+        mlp = pool.submit(_mlp, train, classes)
+        return svm.result(), mlp.result()
+
+
 # Approximate in-memory size of one training row: four doubles, a label and
 # row overhead.
 TRAIN_ROW_BYTES = 96
@@ -220,7 +231,8 @@ def flower_two_model_comparison(spark: SparkSession, data_dir: str, output_dir:
         classes = _class_count(data)
         base = output_dir or fresh_dir(spark, "flower-comparison")
         rows = []
-        for kind, model in (("svm", _svm(train)), ("mlp", _mlp(train, classes))):
+        svm, mlp = _fit_both(train, classes)
+        for kind, model in (("svm", svm), ("mlp", mlp)):
             scored = model.transform(test).select("prediction", "label")
             sink_predictions(scored, f"{base}/{kind}_results.csv")
             r = accuracy(scored).first()
@@ -240,8 +252,8 @@ def flower_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
-        classes = _class_count(data)
-        models = (("svm", _svm(train)), ("mlp", _mlp(train, classes)))
+        svm, mlp = _fit_both(train, _class_count(data))
+        models = (("svm", svm), ("mlp", mlp))
     finally:
         train.unpersist()
     test = data.where(F.col("part") == "test")
