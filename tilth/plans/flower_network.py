@@ -112,10 +112,11 @@ def fit_dense_net_sharded(spark: SparkSession, data_dir: str, output_dir: str |
     return _history_frame(spark, history)
 
 
-def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: int = 25, shards: int = 4) -> DataFrame:
-    """Train, stop after ``stop_after`` epochs with the weights saved, then
-    restart from the saved weights with a fresh optimiser and continue to
-    epoch 50; the history notes which run each epoch came from."""
+def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: int = 25, shards: int = 1) -> DataFrame:
+    """The training of :func:`flower_dense_net_job` (sequential by default),
+    stopped after ``stop_after`` epochs with the weights saved, then restarted
+    from the saved weights with a fresh optimiser and continued to epoch 50;
+    the history notes which run each epoch came from."""
     path = fresh_dir(spark, "flower-dense-net-resume")
     first, h1, _ = train_dense(spark, data_dir, dense_config(shards, epochs=stop_after))
     save_params(spark, first.params, path)
