@@ -26,10 +26,10 @@ NEIGHBOURS = 20
 LINKS, BACK_LINKS = 28, 20
 BLOCK, PLANTINGS = 256, 4
 #: Neighbours that one introduction round may suggest to a vector at one place.
-SUGGESTIONS = 8
-DESCENTS = 4
+SUGGESTIONS = 10
+DESCENTS = 6
 #: Search: candidates kept per query, places visited per step, steps.
-BEAM, STRIDE, STEPS = 256, 48, 6
+BEAM, STRIDE, STEPS = 384, 64, 7
 
 LONG, FLOAT = np.dtype("<i8"), np.dtype("<f4")
 
