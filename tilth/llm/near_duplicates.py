@@ -8,9 +8,9 @@ some parts; how many n-grams may differ follows from size and threshold.  Parts
 are joined within bands of like size.
 
 Documents that agree in a part form a bucket, however large.  They are compared
-with one pivot of it first, and only those that no pivot ties to their bucket's
-group are compared with the rest.  So large groups of copies take about one
-comparison a document, and no link between groups is missed.
+with one pivot of it first.  Those that no pivot ties to their bucket's group are
+then compared with the others in blocks, within tasks, so neither pairs nor whole
+buckets are ever gathered, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.llm.neighbours import by_group
 from tilth.session import fresh_dir, read_table, ship_package
 
 #: Words of a shingle, and the similarity in percent at which documents link.
@@ -34,6 +35,10 @@ BAND = 1.35
 SPARE = 1.5
 #: Up to so many ids (16 bytes each) are sent to every task instead of shuffling texts.
 SENT_IDS = 2_000_000
+#: Counters of how common shingles are, and rows they travel in.
+COUNTERS, ROWS_OF_COUNTERS = 1 << 18, 64
+#: Sets on each side of a block in which all are compared.
+BLOCK = 256
 #: Characters handled at a time.
 CHARS = 4_000_000
 
@@ -133,13 +138,22 @@ class Threshold:
         return np.array(starts)
 
 
-def sketch_keys(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+def rarity(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """From 0 (very common) to 15: how rare each shingle is, by powers of two of
+    the mean counter."""
+    over = common[(shingles >> U64(20)) % U64(len(common))] / max(1.0, common.mean())
+    return (15 - np.clip(np.log2(np.maximum(over, 1)), 0, 15)).astype(U64)
+
+
+def sketch_keys(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, threshold: Threshold, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts by which each set finds all similar ones.
 
     Two sets within the threshold differ in at most ``differences`` parts.  Each
-    gives that many keys and one more, those of its fullest parts; as equal
-    parts are equally full, the fullest part they share is among both's.
+    gives that many keys and one more, those of its most telling parts: with the
+    rarest shingle, then with most shingles.  Equal parts are equally telling, so
+    the most telling part that two similar sets share is among both's.
     """
+    rare = rarity(shingles, common)
     band, below = threshold.bands(sizes)
     able = threshold.differences(sizes) > 0
     first = np.cumsum(sizes) - sizes
@@ -150,22 +164,24 @@ def sketch_keys(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, thre
         for some in np.array_split(chosen, max(1, len(chosen) * parts // 4_000_000)):
             rows = np.repeat(np.arange(len(some)), sizes[some])
             at = np.arange(len(rows)) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some]) + np.repeat(first[some], sizes[some])
-            own = shingles[at]
+            own, own_rarity = shingles[at], rare[at]
             cell = rows * parts + (own % U64(parts)).astype(np.int64)
             order = np.argsort(cell, kind="stable")
-            cell, own = cell[order], own[order]
+            cell, own, own_rarity = cell[order], own[order], own_rarity[order]
             start = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
             sketch = np.zeros(len(some) * parts, dtype=U64)
             filled = np.zeros(len(some) * parts, dtype=U64)
+            rarest = np.zeros(len(some) * parts, dtype=U64)
             sketch[cell[start]] = np.bitwise_xor.reduceat(mixed(own), start)
             filled[cell[start]] = np.diff(np.r_[start, len(cell)])
+            rarest[cell[start]] = np.maximum.reduceat(own_rarity, start)
             with np.errstate(over="ignore"):
                 part = np.tile(np.arange(parts, dtype=U64), len(some)) + U64(int(b) << 32)
                 key = mixed(sketch + mixed(part * U64(_MULTIPLIER) + filled))
-            rank = (np.minimum(filled, U64(255)) << U64(56) | key >> U64(8)).reshape(len(some), parts)
-            fullest = np.argsort(rank, axis=1)[:, ::-1]
+            rank = (rarest << U64(60) | np.minimum(filled, U64(255)) << U64(52) | key >> U64(12)).reshape(len(some), parts)
+            telling = np.argsort(rank, axis=1)[:, ::-1]
             wanted = np.arange(parts) < (threshold.differences(sizes[some]) + 1)[:, None]
-            keys.append(np.take_along_axis(key.reshape(len(some), parts), fullest, axis=1)[wanted])
+            keys.append(np.take_along_axis(key.reshape(len(some), parts), telling, axis=1)[wanted])
             owners.append(np.repeat(some, wanted.sum(axis=1)))
     if not owners:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
@@ -191,21 +207,46 @@ def _read(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(place)
 
 
-def describe(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of documents ``doc_id``, ``text``."""
+def describe(docs: DataFrame, words: int = WORDS) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of documents ``doc_id``, ``text``;
+    and counters over all of them of how common shingles are."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, ids = np.zeros(COUNTERS, dtype=np.int64), None
         for batch in batches:
+            ids = batch.schema.field(0).type
             for part in _portions(batch):
-                sizes, ids = set_ids(*shingle_sets(part.column(1).to_pylist(), words), part.num_rows)
-                yield _batch(doc_id=part.column(0), n_shingles=sizes, set_id=ids)
+                owner, shingles = shingle_sets(part.column(1).to_pylist(), words)
+                sizes, sets = set_ids(owner, shingles, part.num_rows)
+                new = np.zeros(len(sets), dtype=bool)
+                new[np.unique(sets, return_index=True)[1]] = True
+                common += np.bincount(((shingles[new[owner]] >> U64(20)) % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                none = pa.nulls(part.num_rows)
+                yield _batch(doc_id=part.column(0), n_shingles=sizes, set_id=sets, part=none.cast(pa.int32()), counts=none.cast(pa.binary()))
+        if ids is not None:
+            none = pa.nulls(ROWS_OF_COUNTERS)
+            counts = [c.astype(np.int32).tobytes() for c in np.split(common, ROWS_OF_COUNTERS)]
+            yield _batch(doc_id=none.cast(ids), n_shingles=none.cast(pa.int64()), set_id=none.cast(pa.int64()), part=np.arange(ROWS_OF_COUNTERS, dtype=np.int32), counts=pa.array(counts, type=pa.binary()))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, dtype=np.int32).astype(np.int64)
+        yield _batch(part=np.array(list(total), dtype=np.int32), counts=pa.array([c.tobytes() for c in total.values()], type=pa.binary()))
 
-    return docs.mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long")
+    found = _read(docs.mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, part int, counts binary"), "described")
+    summed = found.where("part is not null").select("part", "counts").repartition("part").mapInArrow(add, "part int, counts binary").collect()
+    common = np.zeros((ROWS_OF_COUNTERS, COUNTERS // ROWS_OF_COUNTERS), dtype=np.int64)
+    for part, counts in summed:
+        common[part] = np.frombuffer(counts, dtype=np.int64)
+    return found.where("part is null").drop("part", "counts"), common.reshape(-1)
 
 
-def buckets(docs: DataFrame, threshold: Threshold, words: int = WORDS) -> DataFrame:
-    """``key``, ``pivot``, ``member`` for every set that shares a key with others;
-    the pivot is the smallest set id with that key."""
+def buckets(docs: DataFrame, common: np.ndarray, threshold: Threshold, words: int = WORDS) -> DataFrame:
+    """``pivot`` and ``member`` for every set that shares a key with others; the
+    pivot is the smallest set id with that key."""
+    counters = docs.sparkSession.sparkContext.broadcast(common)
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.int64)  # copies within a task give their keys once
@@ -218,7 +259,7 @@ def buckets(docs: DataFrame, threshold: Threshold, words: int = WORDS) -> DataFr
                 new &= ~np.isin(ids, seen)
                 seen = np.r_[seen, ids[new]]
                 kept = new[owner]
-                owners, keys = sketch_keys(owner[kept], shingles[kept], np.where(new, sizes, 0), threshold)
+                owners, keys = sketch_keys(owner[kept], shingles[kept], np.where(new, sizes, 0), threshold, counters.value)
                 yield _batch(key=keys, member=ids[owners])
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,16 +272,15 @@ def buckets(docs: DataFrame, threshold: Threshold, words: int = WORDS) -> DataFr
             again = ~begins & (members == np.r_[last, members[:-1]])
             leader = np.r_[pivot, members[begins]][np.cumsum(begins)]
             good = ~begins & ~again & (members != leader)
-            yield _batch(key=keys[good], pivot=leader[good], member=members[good])
+            yield _batch(pivot=leader[good], member=members[good])
             last_key, pivot, last = keys[-1], leader[-1], members[-1]
 
     keyed = docs.mapInArrow(spell, "key long, member long")
-    return keyed.repartition("key").sortWithinPartitions("key", "member").mapInArrow(meet, "key long, pivot long, member long")
+    return keyed.repartition("key").sortWithinPartitions("key", "member").mapInArrow(meet, "pivot long, member long")
 
 
-def linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, threshold: Threshold, words: int = WORDS) -> DataFrame:
-    """Compare the sets of every pair ``a``, ``b``; adds ``similar``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def sets_of(needed: DataFrame, docs: DataFrame, described: DataFrame, words: int = WORDS) -> DataFrame:
+    """``set_id`` and ``shingles``, six bytes each and sorted, of the sets named."""
     holders = _read(needed.join(described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"), "holders")
     few = holders.count() <= SENT_IDS
 
@@ -252,26 +292,91 @@ def linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, threshold: T
                 # Six bytes tell a set's few thousand elements apart.
                 packed = np.ascontiguousarray(shingles).view(np.uint8).reshape(-1, 8)[:, 2:]
                 ends = np.cumsum(sizes)
-                own = ids == part.column(0).to_numpy()
+                own = ids == part.column(0).to_numpy()  # ids may repeat with other texts
                 data = [packed[e - n : e].tobytes() for e, n in zip(ends[own], sizes[own], strict=True)]
                 yield _batch(set_id=ids[own], shingles=pa.array(data, type=pa.binary()))
 
     texts = docs.join(F.broadcast(holders) if few else holders, "doc_id").select("set_id", "text")
-    sets = _read(texts.mapInArrow(spell, "set_id long, shingles binary"), "sets")
+    return _read(texts.mapInArrow(spell, "set_id long, shingles binary"), "sets")
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6).astype(np.int64) @ (1 << np.arange(0, 48, 8))
+
+
+def with_pivots(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """``pivot``, ``member`` and whether they are ``similar``."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                a, b = len(x) // 6, len(y) // 6
-                both = np.frombuffer(x + y, dtype="V6").view(np.uint8).reshape(-1, 6).astype(np.int64) @ (1 << np.arange(0, 48, 8))
+                both = _numbers(x + y)
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= threshold.percent * (a + b - common))
-            yield _batch(a=batch.column(0), b=batch.column(1), similar=pa.array(similar, type=pa.bool_()))
+                similar.append(100 * common >= threshold.percent * (len(both) - common))
+            yield _batch(pivot=batch.column(0), member=batch.column(1), similar=pa.array(similar, type=pa.bool_()))
 
-    full = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return full.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similar boolean")
+    side = lambda name, data: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(data))
+    full = pairs.join(side("member", "x"), "member").join(side("pivot", "y"), "pivot")
+    return full.select("pivot", "member", "x", "y").mapInArrow(compare, "pivot long, member long, similar boolean")
+
+
+def in_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links ``a``, ``b`` between groups that pivots did not show.
+
+    ``members`` has ``pivot``, ``member``, its ``group`` and whether it is
+    ``apart`` from the pivot's.  Members apart meet all others of their pivot, in
+    blocks of at most about ``BLOCK`` by ``BLOCK``.
+    """
+    slices = members.groupBy("pivot").agg(
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"), F.count("*").alias("n")
+    )
+    cut = members.join(slices.where("rows > 0 and n > 1"), "pivot")
+    own = lambda n: F.pmod(F.xxhash64("member"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    down = cut.where("apart").withColumn("i", own("rows")).withColumn("j", every("columns")).withColumn("asks", F.lit(True))
+    across = cut.withColumn("j", own("columns")).withColumn("i", every("rows")).withColumn("asks", F.lit(False))
+    placed = down.unionByName(across).select(F.xxhash64("pivot", "i", "j").alias("block"), "asks", F.col("member").alias("set_id"), "group")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in by_group(batches, "block", 2_000):
+            blocks = block.column("block").to_numpy()
+            begins = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+            for start, end in zip(begins, np.r_[begins[1:], len(blocks)], strict=True):
+                links = _block_links(block.slice(start, end - start), threshold)
+                if len(links):
+                    yield _batch(a=links[:, 0], b=links[:, 1])
+
+    full = placed.join(sets, "set_id").select("block", "asks", "set_id", "group", "shingles")
+    return full.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
+def _block_links(block: pa.Table, threshold: Threshold) -> np.ndarray:
+    """One similar partner in each other group for every set that asks."""
+    asks, ids, groups = (block.column(c).to_numpy() for c in ("asks", "set_id", "group"))
+    asks = asks.astype(bool)
+    if len(np.unique(groups)) < 2:
+        return np.zeros((0, 2), dtype=np.int64)
+    data = block.column("shingles").to_pylist()
+    sizes = np.array([len(x) // 6 for x in data])
+    _, numbers = np.unique(_numbers(b"".join(data)), return_inverse=True)
+    first = np.cumsum(sizes) - sizes
+    met = np.flatnonzero(~asks)
+    elements = np.concatenate([numbers[first[i] : first[i] + sizes[i]] for i in met])
+    starts = np.cumsum(sizes[met]) - sizes[met]
+    inside = np.zeros(numbers.max() + 1, dtype=np.int64)
+    links = []
+    for i in np.flatnonzero(asks):
+        own = numbers[first[i] : first[i] + sizes[i]]
+        inside[own] = 1
+        common = np.add.reduceat(inside[elements], starts)
+        inside[own] = 0
+        similar = (100 * common >= threshold.percent * (sizes[i] + sizes[met] - common)) & (groups[met] != groups[i])
+        if similar.any():
+            partners = met[similar]
+            links += [(ids[i], ids[partners[k]]) for k in np.unique(groups[partners], return_index=True)[1]]
+    return np.array(links, dtype=np.int64).reshape(-1, 2)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -308,22 +413,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
     ship_package(spark)
     threshold = Threshold(percent)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    described = _read(describe(docs, words), "described")
+    described, common = describe(docs, words)
     named = docs.where("doc_id is not null")
-    met = _read(buckets(named, threshold, words), "buckets")
-    first = _read(linked(met.select(F.col("pivot").alias("a"), F.col("member").alias("b")).distinct(), named, described, threshold, words), "compared")
-    groups = _read(components(first.where("similar")), "groups")
+    pairs = _read(buckets(named, common, threshold, words).distinct(), "pairs")
+    sets = sets_of(pairs.select(F.explode(F.array("pivot", "member")).alias("set_id")).distinct(), named, described, words)
+    compared = _read(with_pivots(pairs, sets, threshold), "compared")
+    groups = _read(components(compared.where("similar").select(F.col("pivot").alias("a"), F.col("member").alias("b"))), "groups")
 
     # Whoever no link ties to its pivot's group meets the others of the bucket.
     label = lambda df, node, name: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
-    apart = label(label(first.where("not similar").select(F.col("a").alias("pivot"), F.col("b").alias("member")), "pivot", "p"), "member", "m").where("p <> m")
-    apart = _read(apart.select("pivot", "member", "m"), "apart")
-    loose = met.join(apart, ["pivot", "member"]).select("key", F.col("member").alias("x"), F.col("m").alias("gx"))
-    others = label(met.select("key", F.col("member").alias("y")).join(loose.select("key").distinct(), "key", "left_semi"), "y", "gy")
-    rest = loose.join(others, "key").where("gx <> gy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    rest = _read(rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "rest")
-    second = linked(rest, named, described, threshold, words).where("similar").select("a", "b")
-    groups = _read(components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second)), "groups")
+    members = label(label(compared, "pivot", "pivot_group"), "member", "group").select("pivot", "member", "group", (F.col("group") != F.col("pivot_group")).alias("apart"))
+    links = in_blocks(_read(members, "members"), sets, threshold)
+    groups = _read(components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)), "groups")
 
     smallest = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     labelled = smallest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
