@@ -31,7 +31,7 @@ from tilth.session import read_table, ship_package
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Words and their tokens remembered per task; beyond it the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 #: Rows handled at a time inside an Arrow batch.
 ROWS_AT_A_TIME = 250
 
@@ -239,9 +239,9 @@ def _ids(found: list[tuple[int, str, str]]) -> dict:
 
 def _digests(found: list[tuple[int, str, str]]) -> dict:
     return {
-        "n_tokens": sum(n for n, _, _ in found),
-        "ids_sha256": _digest(" ".join(i for n, i, _ in found if n)),
-        "decoded_sha256": _digest(" ".join(t for n, _, t in found if n)),
+        "n_tokens": sum([n for n, _, _ in found]),
+        "ids_sha256": _digest(" ".join([i for n, i, _ in found if n])),
+        "decoded_sha256": _digest(" ".join([t for n, _, t in found if n])),
     }
 
 
