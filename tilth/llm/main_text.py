@@ -23,7 +23,7 @@ from tilth.session import read_table, ship_package
 #: Tokens that a run shared by several pages has at least (a power of two).
 SHARED_RUN = 8
 #: Pages and characters of one host whose streams are compared at a time.
-PAGES_AT_A_TIME, CHARS_AT_A_TIME = 2_000, 32_000_000
+PAGES_AT_A_TIME, CHARS_AT_A_TIME = 1_000, 8_000_000
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -181,7 +181,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
         for batch in batches:
             ids, urls = batch.schema.field("id").type, batch.schema.field("url").type
-            for start in range(0, batch.num_rows, 500):
+            for start in range(0, batch.num_rows, 200):
                 for own, page_id, url, page in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns), strict=True):
                     if held and (own != host or len(held) >= PAGES_AT_A_TIME or chars > CHARS_AT_A_TIME):
                         yield release()
