@@ -40,7 +40,7 @@ COUNTERS, ROWS_OF_COUNTERS = 1 << 18, 64
 #: Sets on each side of a block in which all are compared.
 BLOCK = 256
 #: Characters handled at a time.
-CHARS = 4_000_000
+CHARS = 1_000_000
 
 U64 = np.uint64
 _MULTIPLIER, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)

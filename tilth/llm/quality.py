@@ -31,7 +31,7 @@ WIDTH = 64
 HIDDEN = 32
 #: Documents of the sample that a word must occur in to have its own vector.
 OWN_VECTOR = 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 
 def shape(word: str) -> str:

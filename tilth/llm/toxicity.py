@@ -23,7 +23,7 @@ from tilth.llm.labelled import fold, labelled_sample
 from tilth.session import read_table, ship_package
 
 #: Labelled documents that the evidence is learned from, at most.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 7_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 
@@ -38,7 +38,7 @@ SEPARATORS = "!$|+.-_*~'`^:,/\\#%&()"
 BEGINNINGS = range(4, 10)
 #: Standard errors by which evidence must stay sure; lets rare words carry little.
 CAUTION = 4.0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 WORD = re.compile(r"[^\W\d_]+")
 SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*~|]{1,3}){3,}\w(?!\w)")
