@@ -201,13 +201,16 @@ class BytePairCodec:
             self.forget()
         split = {}
         for chunk in [c for c in chunks if c not in self.pieces]:
+            if chunk.isascii() and chunk.isalpha():
+                split[chunk] = [chunk.lower()]
+                continue
             # One capital sigma has two small forms in running text; the
             # vocabulary's lower case always takes the first.
             plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
             split[chunk] = self.word_pattern.findall(plain.lower())
         new = [w for w in {w for words in split.values() for w in words} if w not in self.words]
         if new:
-            self.words.update(zip(new, self.encode_words([w.encode().decode("latin-1").translate(self.letters) for w in new]), strict=True))
+            self.words.update(zip(new, self.encode_words([w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in new]), strict=True))
         for chunk, words in split.items():
             ids = self.words[words[0]] if len(words) == 1 else [t for w in words for t in self.words[w]]
             self.pieces[chunk] = (len(ids), " ".join(map(str, ids)), " ".join([self.texts[i] for i in ids]))
@@ -249,7 +252,7 @@ _CODECS: dict[str, BytePairCodec] = {}
 
 
 def _codec(definition: str) -> BytePairCodec:
-    """One codec per Python worker, so its remembered words serve every task."""
+    """One codec per Python worker, so its tables are built once."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _CODECS:
         _CODECS[key] = BytePairCodec(definition)
@@ -275,6 +278,7 @@ def _encoded(docs: DataFrame, definition: str, text_col: str, carry: list[str],
                 found = [row(x) for x in codec.encode(part.column(part.num_columns - 1).to_pylist())]
                 made = [pa.array([f[n] for f in found], type=_ARROW[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], [*part.schema.names[:-1], *names])
+        codec.forget()  # the worker may serve other jobs next
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), columns])
     return source.mapInArrow(encode, schema)
