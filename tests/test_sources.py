@@ -140,3 +140,23 @@ def test_byte_size_settings():
     assert byte_size("64m") == 64 << 20 and byte_size("1g") == 1 << 30 and byte_size("100") == 100
     with pytest.raises(ValueError):
         byte_size("lots")
+
+
+def test_result_files_of_one_folder_are_separate_runs(spark, scratch):
+    from tilth.sources.training_logs import scan_training_logs
+
+    for name in ("a.txt", "b.txt"):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write("Final Test Loss: 0.1\nFinal Test Accuracy: 0.9\n")
+    found = scan_training_logs(spark, scratch).orderBy("run", "line_no").collect()
+    assert [(r.run, r.line_no) for r in found] == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+
+
+def test_image_file_without_records_gives_no_rows(spark, scratch):
+    import struct
+
+    with open(f"{scratch}/none-images-idx3-ubyte", "wb") as f:
+        f.write(struct.pack(">4I", 2051, 0, 28, 28))
+    with open(f"{scratch}/none-labels-idx1-ubyte", "wb") as f:
+        f.write(struct.pack(">2I", 2049, 0))
+    assert scan_labeled_images(spark, f"{scratch}/none-images-idx3-ubyte", f"{scratch}/none-labels-idx1-ubyte").count() == 0

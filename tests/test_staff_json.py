@@ -53,3 +53,14 @@ def test_required_columns(spark, scratch):
     with pytest.raises(ValueError, match="Salary"):
         scan_json_array(spark, path, required=("Gender", "Salary"))
     assert scan_json_array(spark, path, required=("Gender",)).count() == 1
+
+
+def test_numbers_keep_their_text_and_trailing_text_is_corrupt(spark):
+    from tilth.sources.json_array import corrupt_json_files, records_from_json_text
+
+    # Made-up files.
+    rows = [(1, '[{"Name": "A", "Salary": 12.50},\n {"Salary" : 1e5, "Name": "\\"Salary\\": 7, x"}]\n'), (2, '[{"Salary": 1}] junk'), (3, '[{"Salary": 1')]
+    files = spark.createDataFrame(rows, "file_id long, content string")
+    found = records_from_json_text(files, "file_id", "content", ["Name", "Salary"]).orderBy("position").collect()
+    assert [(r.Name, r.Salary) for r in found] == [("A", "12.50"), ('"Salary": 7, x', "1e5")]
+    assert sorted(r.file_id for r in corrupt_json_files(files, "file_id", "content", fields=["Name", "Salary"]).collect()) == [2, 3]

@@ -92,10 +92,10 @@ def _history_frame(spark: SparkSession, history) -> DataFrame:
     return spark.createDataFrame(history, "epoch int, loss double, accuracy double")
 
 
-def flower_dense_net_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on one shard (sequential mini-batch training), print the final
+def flower_dense_net_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 4) -> DataFrame:
+    """Train over ``shards`` tasks, averaging each epoch; print the final
     test metrics and write the result file; returns the epoch history."""
-    result, history, finals = train_dense(spark, data_dir, dense_config(shards=1))
+    result, history, finals = train_dense(spark, data_dir, dense_config(shards=shards))
     print(f"Final Test Loss: {finals[0]:.4f}")
     print(f"Final Test Accuracy: {finals[1]:.4f}")
     write_result_file(spark, history, finals, output_dir or fresh_dir(spark, "flower-dense-net-log"), "flower_dense_net")
@@ -112,8 +112,8 @@ def fit_dense_net_sharded(spark: SparkSession, data_dir: str, output_dir: str |
     return _history_frame(spark, history)
 
 
-def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: int = 25, shards: int = 1) -> DataFrame:
-    """The training of :func:`flower_dense_net_job` (sequential by default),
+def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: int = 25, shards: int = 4) -> DataFrame:
+    """The training of :func:`flower_dense_net_job`,
     stopped after ``stop_after`` epochs with the weights saved, then restarted
     from the saved weights with a fresh optimiser and continued to epoch 50;
     the history notes which run each epoch came from."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import NUMBER_PATTERN, is_number_text, parse_grouped_number
-from tilth.operators.aggregate import approx_distinct, group_sum_count, sql_over_view
+from tilth.operators.aggregate import group_sum_count, sql_over_view
 from tilth.operators.clean import BAD_NUMBER, SHORT, drop_malformed, parse_staff_lines, rejected_rows, split_fields
 from tilth.session import fresh_dir, read_table
 from tilth.sources.json_array import WORKER_RECORD_FIELDS, corrupt_json_files, records_from_json_text
@@ -142,15 +142,14 @@ def staff_reject_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approx_distinct_names_by_department(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_names_by_department(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Exact valid line count and a HyperLogLog estimate of distinct names
     per department.  Sketches merge before the shuffle, so the skewed
-    department costs one sketch per task.  ``rsd`` 0.005 keeps every
-    estimate well inside 5 % (worst 1.5 % measured) at about 48 KB of sketch
-    per department and task."""
+    department costs one sketch per task.  ``precision`` 14 keeps
+    every estimate well inside 5 % at a few kilobytes per department and task."""
     good = valid_lines(read_table(spark, data_dir, "staff_lines"))
     return good.groupBy("department").agg(
-        F.count(F.lit(1)).alias("lines"), approx_distinct("name", rsd).alias("names")
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("name", precision)), F.lit(0)).alias("names")
     )
 
 

@@ -20,8 +20,13 @@ def record_array_type(fields: Sequence[str]) -> ArrayType:
 
 def parse_json_array(content: Column, fields: Sequence[str]) -> Column:
     """The parsed array, or NULL when the text is not a JSON array (a single
-    object, truncated or otherwise broken text)."""
-    return F.when(content.rlike(r"^\s*\["), F.from_json(content, record_array_type(fields)))
+    object, truncated or otherwise broken text, or text after the array)."""
+    names = "|".join(f"\\Q{f}\\E" for f in fields)
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    # Quoted, a number keeps its text as written (12.50, 1e5).
+    quoted = F.regexp_replace(content, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+    whole = content.rlike(r"^\s*\[") & F.rtrim(F.regexp_replace(F.right(content, F.lit(64)), r"\s", " ")).endswith("]")
+    return F.when(whole, F.from_json(quoted, record_array_type(fields)))
 
 
 def records_from_json_text(

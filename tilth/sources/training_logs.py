@@ -65,12 +65,14 @@ def final_metrics(lines: DataFrame, run: str = "run_id", line_no: str = "line_no
 
 
 def scan_training_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Result files as (run, line_no, value) lines, ``run`` being the name of
-    the file's folder (without a ``run=`` prefix).  Each file is read whole,
+    """Result files as (run, line_no, value) lines, ``run`` being the id of
+    a ``run=<id>`` folder, or else the name of the file without its extension.  Each file is read whole,
     so line positions are exact; files are read in parallel."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    path_of = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path_of, r"/run=([^/]+)/[^/]+$", 1)
+    name = F.regexp_extract(path_of, r"([^/]+?)(?:\.[^./]*)?$", 1)
     files = spark.read.text(path, wholetext=True).select(
-        F.regexp_replace(folder, r"^run=", "").alias("run"), F.regexp_replace("value", r"\n$", "").alias("value")
+        F.when(folder != "", folder).otherwise(name).alias("run"), F.regexp_replace("value", r"\n$", "").alias("value")
     )
     lines = files.select("run", F.posexplode(F.split("value", "\n", -1)).alias("pos", "value"))
     return lines.select("run", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
