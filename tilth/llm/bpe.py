@@ -40,7 +40,7 @@ NEVER = np.int64(1 << 40)
 ENCODED = "n_tokens long, token_ids array<int>"
 DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
+_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Python counts these four separators as white space, Unicode does not.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
