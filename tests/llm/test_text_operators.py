@@ -58,14 +58,15 @@ def test_context_reveals_identifiers_without_a_form(spark):
     assert found[101] == []
 
 
-def test_disguised_words_are_restored():
+def test_disguised_words_are_restored(spark):
     rng = random.Random(1)
     clean = ["river", "stone", "window", "garden", "paper", "morning", "silver", "bottle"]
     # Made-up labelled texts with mild insults.
     texts = [" ".join(rng.choices(clean, k=12)) for _ in range(600)]
     labels = [i % 4 == 0 for i in range(600)]
     texts = [f"{t} {rng.choice(['stupid', 'idiot'])}" if bad else t for t, bad in zip(texts, labels, strict=True)]
-    model = toxicity.ToxicityModel(toxicity.letter_counts(texts)).learn(texts, list(map(int, labels)))
+    sample = spark.createDataFrame(list(zip(texts, map(int, labels), strict=True)), "text string, label int")
+    model = toxicity.learn(toxicity.letter_counts(texts), sample)
     for text in ("stupid", "STUPID!!", "$tup1d", "s t u p i d", "stuuupid", "1d10t", "i.d.i.o.t", "a river and an id!ot"):
         assert model.score(text) > 0.8, text
     for text in ("", "river", "silver  stone 123", "r i v e r", "paper!!! garden###"):

@@ -11,7 +11,7 @@ def fold(id_col: str | Column, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col.cast("string")) % folds
 
 
-def labelled_sample(
+def labelled_rows(
     docs: DataFrame,
     labels: DataFrame,
     label_col: str,
@@ -20,8 +20,8 @@ def labelled_sample(
     most: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels of at most ``most`` documents outside the held-out fold.
+) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``most`` documents outside the held-out fold.
 
     The ids are chosen by their hash, so every run and every partitioning
     yields the same sample.  An id that is labelled twice counts once, with its
@@ -36,6 +36,10 @@ def labelled_sample(
         .limit(most)
     )
     texts = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("__id"), texts.alias("__text")).join(F.broadcast(chosen), "__id").select("__text", "__label").toPandas()
-    rows = rows.sort_values(["__label", "__text"], kind="stable")
-    return rows["__text"].tolist(), rows["__label"].astype(int).tolist()
+    return docs.select(F.col(id_col).alias("__id"), texts.alias("text")).join(F.broadcast(chosen), "__id").select("text", F.col("__label").alias("label"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, folds: int, held_out: int, most: int) -> tuple[list[str], list[int]]:
+    """The texts and labels of :func:`labelled_rows` as lists, in a fixed order."""
+    rows = labelled_rows(docs, labels, label_col, folds, held_out, most).toPandas().sort_values(["label", "text"], kind="stable")
+    return rows["text"].tolist(), rows["label"].astype(int).tolist()

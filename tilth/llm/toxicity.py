@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm.labelled import fold, labelled_sample
-from tilth.session import read_table, ship_package
+from tilth.llm.labelled import fold, labelled_rows
+from tilth.session import fresh_dir, read_table, ship_package
 
 #: Labelled documents that the evidence is learned from, at most.
 TRAINING_DOCUMENTS = 7_000
@@ -91,9 +91,9 @@ class ToxicityModel:
     """Letter model, evidence of words and word beginnings, and the calibration
     that turns a document's strongest evidence into a probability."""
 
-    def __init__(self, letters: np.ndarray):
+    def __init__(self, letters: np.ndarray, evidence: dict[str, float]):
         self.letters = letters
-        self.evidence: dict[str, float] = {}
+        self.evidence = evidence
         self.weights = np.zeros(2)
         self._ready()
 
@@ -169,39 +169,61 @@ class ToxicityModel:
         z = self.weights[0] + self.weights[1] * self.strongest(text)
         return float(1 / (1 + np.exp(-z)))
 
-    def learn(self, texts: list[str], labels: list[int]) -> ToxicityModel:
-        """Learn evidence and calibration from labelled texts.
-
-        Evidence is the lower confidence bound of the share of toxic documents
-        among those with the word, less what chance gives.  Only words of toxic
-        documents can have any, so only those are counted in the clean ones.
-        """
-        terms = lambda text: {t for w in set(WORD.findall(text.lower())) for t in (w, *(w[:k] for k in BEGINNINGS if k < len(w)))}
-        toxic: Counter = Counter()
-        for text, label in zip(texts, labels, strict=True):
-            if label:
-                toxic.update(terms(text))
-        toxic = Counter({t: n for t, n in toxic.items() if n >= 3})
-        clean: Counter = Counter()
-        for text, label in zip(texts, labels, strict=True):
-            if not label:
-                clean.update(terms(text) & toxic.keys())
-        z2, base = CAUTION**2, sum(labels) / max(1, len(labels))
-        evidence = {}
-        for term, hits in toxic.items():
-            n = hits + clean[term]
-            share = hits / n
-            sure = (share + z2 / (2 * n) - CAUTION * np.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
-            if sure > base:
-                evidence[term] = float((sure - base) / (1 - base))
-        self.evidence = evidence
-        self._ready()
-        if 0 < sum(labels) < len(labels):
-            self.weights = _logistic(np.array([self.strongest(t) for t in texts]), np.array(labels, dtype=float))
-        else:
-            self.weights = np.array([4.0 if labels and labels[0] else -4.0, 0.0])
-        self.words = {}
-        return self
+
+def terms(text: str) -> set[str]:
+    """Words of a text and their beginnings."""
+    return {t for w in set(WORD.findall(text.lower())) for t in (w, *(w[:k] for k in BEGINNINGS if k < len(w)))}
+
+
+def learn_evidence(sample: DataFrame) -> dict[str, float]:
+    """Evidence of each word and word beginning from rows of ``text`` and ``label``.
+
+    It is the lower confidence bound of the share of toxic documents among those
+    with the word, less what chance gives.  Only terms above chance are returned.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents: Counter = Counter()
+            toxic: Counter = Counter()
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                found = terms(text.as_py())
+                documents.update(found)
+                if label.as_py():
+                    toxic.update(found)
+            columns = [pa.array(list(documents), pa.string()), pa.array(list(documents.values()), pa.int64()), pa.array([toxic[t] for t in documents], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["term", "n", "hits"])
+
+    base = sample.agg(F.avg("label")).first()[0] or 0.0
+    counts = sample.select("text", "label").mapInArrow(count, "term string, n long, hits long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    n, share, z2 = F.col("n"), F.col("hits") / F.col("n"), CAUTION**2
+    sure = (share + z2 / (2 * n) - CAUTION * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+    found = counts.where("hits >= 3").select("term", sure.alias("sure")).where(F.col("sure") > base).orderBy("term").collect()
+    return {r["term"]: (r["sure"] - base) / (1 - base) for r in found}
+
+
+def learn(letters: np.ndarray, sample: DataFrame) -> ToxicityModel:
+    """Learn evidence and calibration from rows of ``text`` and 0/1 ``label``.
+
+    The texts stay in the tasks: words are counted and documents are rated there.
+    Without documents of both labels every text gets the same score.
+    """
+    ship_package(sample.sparkSession)
+    model = ToxicityModel(letters, learn_evidence(sample))
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def strongest(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.strongest(t) for t in texts], dtype=float)
+
+    rated = sample.select("label", strongest("text").alias("strongest")).toPandas().sort_values(["label", "strongest"])
+    shared.destroy()
+    labels = rated["label"].to_numpy(dtype=float)
+    if 0 < labels.sum() < len(labels):
+        model.weights = _logistic(rated["strongest"].to_numpy(), labels)
+    else:
+        model.weights = np.array([4.0 if labels.any() else -4.0, 0.0])
+    return model
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -221,7 +243,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Count the letters of the whole corpus and learn from at most ``most``
     labelled documents outside the held-out fold."""
-    return ToxicityModel(corpus_letter_counts(docs)).learn(*labelled_sample(docs, labels, label_col, FOLDS, HELD_OUT, most))
+    place = fresh_dir(docs.sparkSession, "toxicity-sample")
+    labelled_rows(docs, labels, label_col, FOLDS, HELD_OUT, most).write.parquet(place)
+    return learn(corpus_letter_counts(docs), docs.sparkSession.read.parquet(place))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
