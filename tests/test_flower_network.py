@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tilth.operators import network_kernels as K
-from tilth.operators.networks import fit_sharded
+from tilth.operators.networks import fit_sharded, shard_examples
 from tilth.plans import flower_network as N
 from tilth.sources.training_logs import epoch_rows, scan_training_logs
 
@@ -43,25 +43,42 @@ def test_sharded_job_learns_and_logs(spark, sf_dir, scratch):
     assert first[1].startswith("Final Test Loss: ") and first[3] == "Epoch\tLoss\tAccuracy"
 
 
-def test_barrier_and_per_epoch_training_agree(spark):
+def test_shards_train_apart_and_are_averaged(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(203, 4))
     y = (x[:, 0] > 0).astype(int) + (x[:, 2] > 0.5).astype(int)
-    rows = [(i * 7 + 3, [float(v) for v in x[i]], int(y[i])) for i in range(203)]
-    df = spark.createDataFrame(rows, "sample_id long, features array<double>, label int")
-    cfg = N.dense_config(shards=4, epochs=3)
-    a = fit_sharded(df, cfg, mode="epochs")
-    b = fit_sharded(df, cfg, mode="barrier")
-    assert [h["epoch"] for h in a.history] == [h["epoch"] for h in b.history] == [1, 2, 3]
-    assert np.allclose([h["loss"] for h in a.history], [h["loss"] for h in b.history], rtol=1e-12)
-    assert np.allclose(a.params, b.params, rtol=1e-12, atol=1e-14)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(y[i])) for i in range(203)], "sample_id long, features array<double>, label int")
+    cfg = N.dense_config(shards=4, epochs=1)
+    sharded = shard_examples(df, cfg)
+    places = sharded.select("shard", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({p.task for p in places}) == 4
+    order = sharded.withColumn("h", F.xxhash64(F.lit(cfg.seed), F.lit(1), F.col("sample_id"))).withColumn("b", F.shiftrightunsigned("h", 52))
+    rows = order.orderBy("shard", "b", "h", "sample_id").collect()
+    total = 0.0
+    for shard in range(4):
+        ids = [r.sample_id for r in rows if r.shard == shard]
+        state = K.AdamState.fresh(K.init_params(cfg.layers, cfg.seed))
+        for b, start in enumerate(range(0, len(ids), 16)):
+            idx = ids[start:start + 16]
+            K.train_batch(cfg.layers, state, x[idx], y[idx], cfg.lr, np.random.default_rng([cfg.seed, 1, shard, b]))
+        total = total + len(ids) * state.params
+    assert np.allclose(fit_sharded(df, cfg).params, total / 203, atol=1e-12)
 
 
-def test_sequential_job_and_resume(spark, small_dir, scratch):
-    hist = N.flower_dense_net_job(spark, small_dir, output_dir=f"{scratch}/log").orderBy("epoch").collect()
+def test_job_and_resume(spark, sf_dir, small_dir, scratch):
+    hist = N.flower_dense_net_job(spark, sf_dir, output_dir=f"{scratch}/log").orderBy("epoch").collect()
     assert [r.epoch for r in hist] == list(range(1, 51))
     assert all(math.isfinite(r.loss) and r.loss >= 0 for r in hist)
+    assert hist[-1].accuracy >= 0.8
     resumed = N.resume_dense_net_training(spark, small_dir, stop_after=3).orderBy("epoch").collect()
     assert [r.epoch for r in resumed] == list(range(1, 51))
     assert {r.run for r in resumed if r.epoch <= 3} == {"first"} and {r.run for r in resumed if r.epoch > 3} == {"resumed"}
     assert all(math.isfinite(r.loss) for r in resumed)
+
+
+def test_trained_network_scores_flowers(spark, sf_dir):
+    rows = N.score_dense_net_trained(spark, sf_dir).collect()
+    test = [r for r in rows if r.part == "test"]
+    assert len(rows) == N.network_data(spark, sf_dir).count() and 0 < len(test) < len(rows)
+    assert sum(r.prediction == r.label for r in test) >= 0.8 * len(test)
+    assert all(r.prediction == r.logits.index(max(r.logits)) for r in rows)

@@ -139,3 +139,17 @@ def test_point_files_fail_fast_by_default(spark, scratch):
         scan_point_files(spark, f"{scratch}/bad.txt").count()
     kept = scan_point_files(spark, f"{scratch}/bad.txt", on_bad="keep").collect()
     assert sorted(r.reason or "" for r in kept) == ["", "not_a_number"]
+
+
+def test_kmeans_runs_until_no_point_moves(spark):
+    from tilth.operators.clustering import fit_kmeans
+
+    # Evenly spread points shift the border between clusters a little per step.
+    xs = np.sort(np.random.default_rng(2).uniform(0, 1, 4000) ** 3)
+    df = spark.createDataFrame([(float(x), 0.0) for x in xs], "x double, y double").cache()
+    centres = fit_kmeans(df, k=3, max_iter=1)
+    own = np.abs(xs[:, None] - np.array(centres.coords)[:, 0]).argmin(1)
+    assert [xs[own == i].mean() for i in range(3)] == pytest.approx([c[0] for c in centres.coords], rel=1e-12)
+    assert np.bincount(own).tolist() == centres.sizes
+    with pytest.raises(RuntimeError, match="still change"):
+        fit_kmeans(df, k=3, max_iter=1, refine_iter=1)

@@ -15,6 +15,10 @@ def test_confusion_matrix(spark, sf_dir):
     assert_same_rows(df, sf_dir, P.CONFUSION_MATRIX_SQL)
 
 
+def test_wide_confusion_matrix(spark, sf_dir):
+    assert_same_rows(P.confusion_matrix_wide(spark, sf_dir), sf_dir, P.CONFUSION_MATRIX_WIDE_SQL)
+
+
 def test_compare_models(spark, sf_dir):
     assert_same_rows(P.compare_flower_models(spark, sf_dir), sf_dir, P.COMPARE_MODELS_SQL)
 

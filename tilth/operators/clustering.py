@@ -57,13 +57,19 @@ def nearest_centre(names: Sequence[str], coords: list[list[float]]) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def _lloyd_step(points: DataFrame, names: Sequence[str], coords: list[list[float]]) -> tuple[list[list[float]], list[int], bool]:
-    assigned = points.select(*names, nearest_centre(names, coords).alias("__c"))
-    rows = assigned.groupBy("__c").agg(F.count(F.lit(1)).alias("n"), *[F.avg(n).alias(n) for n in names]).collect()
-    by_id = {r["__c"]: r for r in rows}
+def _lloyd_step(
+    points: DataFrame, names: Sequence[str], coords: list[list[float]], before: list[list[float]] | None
+) -> tuple[list[list[float]], list[int], bool]:
+    """Means and sizes of the clusters around ``coords``, and whether every point
+    is still in the cluster that it had around ``before``."""
+    own = nearest_centre(names, coords)
+    moved = F.lit(1) if before is None else (own != nearest_centre(names, before)).cast("int")
+    assigned = points.select(*names, own.alias("__c"), moved.alias("__moved"))
+    aggs = [F.count(F.lit(1)).alias("__n"), F.max("__moved").alias("__moved"), *[F.avg(n).alias(n) for n in names]]
+    by_id = {r["__c"]: r for r in assigned.groupBy("__c").agg(*aggs).collect()}
     new = [[by_id[i][n] for n in names] if i in by_id else list(c) for i, c in enumerate(coords)]
-    sizes = [int(by_id[i]["n"]) if i in by_id else 0 for i in range(len(coords))]
-    return new, sizes, new == coords
+    sizes = [int(by_id[i]["__n"]) if i in by_id else 0 for i in range(len(coords))]
+    return new, sizes, not any(r["__moved"] for r in by_id.values())
 
 
 def fit_kmeans(
@@ -73,17 +79,25 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
-    refine_iter: int = 20,
+    refine_iter: int = 1000,
 ) -> Centres:
-    """Fit k-means and return stable, renumbered centres with their sizes."""
+    """Fit k-means and return stable, renumbered centres with their sizes.
+
+    After MLlib's fit, exact steps follow until no point changes its cluster; it
+    is an error if ``refine_iter`` of them are not enough.
+    """
     vec = points.select(array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
     coords = [[float(v) for v in c] for c in model.clusterCenters()]
     sizes: list[int] = []
+    before = None
     for _ in range(refine_iter):
-        coords, sizes, stable = _lloyd_step(points, names, coords)
+        means, sizes, stable = _lloyd_step(points, names, coords, before)
+        before, coords = coords, means
         if stable:
             break
+    else:
+        raise RuntimeError(f"points still change clusters after {refine_iter} steps")
     order = sorted(range(len(coords)), key=lambda i: tuple(coords[i]))
     return Centres([coords[i] for i in order], [sizes[i] for i in order], tuple(names))
 

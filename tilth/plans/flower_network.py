@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators import network_kernels as K
+from tilth.operators.dense import score_dense
 from tilth.operators.features import apply_index, assemble_features, index_labels, stratified_split
 from tilth.operators.networks import InputSpec, TrainConfig, evaluate_many, fit_sharded, load_params, save_params
 from tilth.plans.flowers import MEASUREMENTS, labelled_flowers
@@ -125,3 +126,16 @@ def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: in
     )
     rows = [(*h, "first") for h in h1] + [(*h, "resumed") for h in h2]
     return spark.createDataFrame(rows, "epoch int, loss double, accuracy double, run string")
+
+
+def score_dense_net_trained(spark: SparkSession, data_dir: str, model_dir: str | None = None, shards: int = 4) -> DataFrame:
+    """Train as :func:`flower_dense_net_job` does, save the weights, load them back
+    and score every labelled flower; prints the metrics of the held-out rows."""
+    path = model_dir or fresh_dir(spark, "flower-dense-net-weights")
+    result, _, (loss, accuracy) = train_dense(spark, data_dir, dense_config(shards=shards))
+    save_params(spark, result.params, path)
+    print(f"Test accuracy: {accuracy:.4f}, cross-entropy: {loss:.4f}")
+    inputs = [F.col("features")[i].alias(c) for i, c in enumerate(MEASUREMENTS)]
+    flowers = network_data(spark, data_dir).select("sample_id", "part", "label", *inputs)
+    scored = score_dense(flowers, MEASUREMENTS, load_params(spark, path).tolist())
+    return scored.select("sample_id", "part", "label", "logits", "prediction")

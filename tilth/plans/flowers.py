@@ -9,7 +9,7 @@ flower has all four measurements and a species.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.aggregate import distinct_count, preview_unique
@@ -23,7 +23,7 @@ from tilth.operators.features import (
     random_split,
     stratified_split,
 )
-from tilth.operators.metrics import accuracy, cross_entropy
+from tilth.operators.metrics import correct_flag, cross_entropy
 from tilth.session import fresh_dir, materialize, read_table, sized_for_iterations
 from tilth.sources.csv import sink_predictions
 
@@ -81,16 +81,16 @@ def species_index_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_labels(labelled_flowers(_samples(spark, data_dir)), "species", "alphabetAsc").select("species", "label")
 
 
-def feature_vectors(flowers: DataFrame, order: str = "frequencyDesc", dtype: str = "double") -> DataFrame:
-    """(sample_id, features, label) for labelled flowers."""
-    index = index_labels(flowers, "species", order)
-    labelled = apply_index(flowers, index, "species", "label", dtype)
+def feature_vectors(flowers: DataFrame, index: DataFrame) -> DataFrame:
+    """(sample_id, features, label, species) for labelled flowers."""
+    labelled = apply_index(flowers, index, "species", "label", "double")
     return labelled.select("sample_id", assemble_features(MEASUREMENTS).alias("features"), "label", "species")
 
 
 def flower_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four measurements as one array with the frequency-ordered label."""
-    return feature_vectors(labelled_flowers(_samples(spark, data_dir))).select("sample_id", "features", "label")
+    flowers = labelled_flowers(_samples(spark, data_dir))
+    return feature_vectors(flowers, index_labels(flowers, "species")).select("sample_id", "features", "label")
 
 
 def flower_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +117,13 @@ def flower_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def prepared_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_flowers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """(sample_id, features, label, part) with the frequency-ordered label and
-    the seeded-hash split: the input of both MLlib classifiers."""
-    vectors = feature_vectors(labelled_flowers(_samples(spark, data_dir)))
-    return random_split(vectors, "sample_id", 0.2, SEED)
+    the seeded-hash split, the input of both MLlib classifiers, and the number
+    of classes."""
+    flowers = labelled_flowers(_samples(spark, data_dir))
+    index = index_labels(flowers, "species")
+    return random_split(feature_vectors(flowers, index), "sample_id", 0.2, SEED), index.count()
 
 
 def _svm(train: DataFrame):
@@ -132,8 +134,13 @@ def _mlp(train: DataFrame, classes: int):
     return fit_mlp(train, classes, len(MEASUREMENTS), hidden=(5,), max_iter=100, block_size=128, seed=SEED)
 
 
-def _class_count(df: DataFrame) -> int:
-    return df.select("label").distinct().count()
+def _write_and_rate(scored: DataFrame, path: str) -> tuple[int, float]:
+    """Write predictions as CSV and return their number and accuracy, both
+    observed during the write."""
+    seen = Observation()
+    sink_predictions(scored.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(correct_flag()).alias("correct")), path)
+    rows, correct = seen.get["rows"], seen.get["correct"]
+    return rows, correct / rows if rows else float("nan")
 
 
 def _fit_both(train: DataFrame, classes: int):
@@ -161,7 +168,8 @@ def _train_part(data: DataFrame) -> DataFrame:
 def fit_linear_svm_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the one-vs-rest SVM on the training part, save it, and return
     intercept and coefficients per class."""
-    train = _train_part(prepared_flowers(spark, data_dir))
+    data, _ = prepared_flowers(spark, data_dir)
+    train = _train_part(data)
     try:
         model = _svm(train)
     finally:
@@ -173,10 +181,10 @@ def fit_linear_svm_job(spark: SparkSession, data_dir: str, model_dir: str | None
 def fit_mlp_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the [4, 5, k] perceptron, k from the distinct label count; save it
     and return layer sizes and weights."""
-    data = prepared_flowers(spark, data_dir)
+    data, classes = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
-        model = _mlp(train, _class_count(data))
+        model = _mlp(train, classes)
     finally:
         train.unpersist()
     model.save(model_dir or fresh_dir(spark, "flower-mlp-model"))
@@ -185,7 +193,7 @@ def fit_mlp_job(spark: SparkSession, data_dir: str, model_dir: str | None = None
 
 def score_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled flower scored by the SVM trained on the training part."""
-    data = prepared_flowers(spark, data_dir)
+    data, _ = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
         model = _svm(train)
@@ -195,17 +203,16 @@ def score_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out_job(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None) -> DataFrame:
-    data = prepared_flowers(spark, data_dir)
+    data, classes = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
-        model = _svm(train) if kind == "svm" else _mlp(train, _class_count(data))
+        model = _svm(train) if kind == "svm" else _mlp(train, classes)
     finally:
         train.unpersist()
     test = data.where(F.col("part") == "test")
     scored = model.transform(test).select("sample_id", "prediction", "label")
-    acc = accuracy(scored).first()["accuracy"]
-    print(f"{kind} held-out accuracy: {acc:.4f}")
-    sink_predictions(scored, output_dir or fresh_dir(spark, f"{kind}-results"))
+    _, share = _write_and_rate(scored, output_dir or fresh_dir(spark, f"{kind}-results"))
+    print(f"{kind} held-out accuracy: {share:.4f}")
     return scored
 
 
@@ -224,20 +231,18 @@ def flower_two_model_comparison(spark: SparkSession, data_dir: str, output_dir:
     """Both classifiers on the same split; the training part is cached once
     and feeds both fits.  Writes each model's CSV and prints both
     accuracies."""
-    data = prepared_flowers(spark, data_dir)
+    data, classes = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
         test = data.where(F.col("part") == "test")
-        classes = _class_count(data)
         base = output_dir or fresh_dir(spark, "flower-comparison")
         rows = []
         svm, mlp = _fit_both(train, classes)
         for kind, model in (("svm", svm), ("mlp", mlp)):
             scored = model.transform(test).select("prediction", "label")
-            sink_predictions(scored, f"{base}/{kind}_results.csv")
-            r = accuracy(scored).first()
-            print(f"{kind} accuracy: {r['accuracy']:.4f}")
-            rows.append((kind, r["rows"], r["accuracy"]))
+            n, share = _write_and_rate(scored, f"{base}/{kind}_results.csv")
+            print(f"{kind} accuracy: {share:.4f}")
+            rows.append((kind, n, share))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double")
@@ -249,10 +254,10 @@ def flower_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     training part and scored on the held-out part."""
     from tilth.operators.metrics import classification_report, confusion_cells
 
-    data = prepared_flowers(spark, data_dir)
+    data, classes = prepared_flowers(spark, data_dir)
     train = _train_part(data)
     try:
-        svm, mlp = _fit_both(train, _class_count(data))
+        svm, mlp = _fit_both(train, classes)
         models = (("svm", svm), ("mlp", mlp))
     finally:
         train.unpersist()

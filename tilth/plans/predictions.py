@@ -16,7 +16,6 @@ from tilth.session import fresh_dir, read_table
 from tilth.sources.csv import scan_predictions, sink_predictions
 
 FLOWER_MODELS = ("svm", "mlp", "dense_net")
-MAX_MODELS = 10_000
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +49,20 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_cells(cls, by="model").select("model", "label", "prediction", "rows")
 
 
+def confusion_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's confusion matrix with a row per true class and the columns
+    ``p0`` to ``p10`` and ``p_other`` of predicted classes; prints its accuracy."""
+    cells = confusion_matrix(spark, data_dir)
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0))
+    for r in cells.groupBy("model").agg((100.0 * hits / F.sum("rows")).alias("percent")).orderBy("model").toLocalIterator():
+        print(f"{r['model']}: accuracy {r['percent']:.2f} %")
+    shown = range(11)
+    count = lambda chosen: F.sum(F.when(chosen, F.col("rows")).otherwise(0))
+    return cells.groupBy("model", "label").agg(
+        *[count(F.col("prediction") == k).alias(f"p{k}") for k in shown], count(~F.col("prediction").isin(*shown)).alias("p_other")
+    )
+
+
 def compare_flower_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of svm, mlp and dense_net on the examples all three scored."""
     preds = unique_predictions(_predictions(spark, data_dir))
@@ -65,17 +78,12 @@ def prediction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _model_names(preds: DataFrame) -> list[str]:
-    rows = preds.select("model").distinct().limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError("too many models to write one folder each")
-    return sorted(r[0] for r in rows)
-
-
 def export_predictions(preds: DataFrame, base: str, single_file: bool = False) -> DataFrame:
     """Write one ``<base>/<model>`` CSV folder per model (header
     prediction,label; existing output replaced) and return rows per model."""
-    for name in _model_names(preds):
+    names = preds.where(F.col("model").isNotNull()).select("model").distinct()
+    # One write per model lets Spark replace each model's earlier folder.
+    for (name,) in names.orderBy("model").collect():
         sink_predictions(preds.where(F.col("model") == name), f"{base}/{name}", single_file=single_file)
     return preds.groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -97,23 +105,14 @@ def prediction_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     """Classification report per model from written prediction files.
 
     Scored rows (repeated rows once, NULL predictions left out) are written
-    per model, each file is read back by column position, accuracy is printed
+    in one pass with a folder per model and read back, accuracy is printed
     side by side, the confusion matrix of each model is written next to the
     files, and the per-class report is returned.
     """
     base = output_dir or fresh_dir(spark, "prediction-report")
     scored = unique_predictions(_predictions(spark, data_dir)).where(F.col("prediction").isNotNull())
-    names = _model_names(scored)
-    for name in names:
-        sink_predictions(scored.where(F.col("model") == name), f"{base}/files/{name}")
-    back = None
-    for name in names:
-        part = scan_predictions(spark, f"{base}/files/{name}").withColumn("model", F.lit(name))
-        back = part if back is None else back.unionByName(part)
-    if back is None:
-        return spark.createDataFrame(
-            [], "model string, row_kind string, class int, precision double, recall double, f1 double, support bigint"
-        )
+    scored.select("model", "prediction", "label").write.mode("overwrite").partitionBy("model").option("header", True).csv(f"{base}/files")
+    back = scan_predictions(spark, f"{base}/files", schema="prediction double, label double, model string")
     confusion(back).write.mode("overwrite").parquet(f"{base}/confusion")
     # The report reads the cells several times: use the written table.
     cells = spark.read.parquet(f"{base}/confusion")
@@ -176,6 +175,16 @@ SELECT model, 'weighted avg', NULL, sum(precision * support) / sum(support), sum
        sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f GROUP BY model
 """
 
+CONFUSION_MATRIX_WIDE_SQL = _CELLS_CTE + f"""
+SELECT model, label, {", ".join(f"CAST(sum(rows) FILTER (WHERE prediction = {k}) AS BIGINT) AS p{k}_" for k in range(11))},
+       CAST(sum(rows) FILTER (WHERE prediction NOT BETWEEN 0 AND 10) AS BIGINT) AS p_other_
+FROM cells GROUP BY model, label
+"""
+CONFUSION_MATRIX_WIDE_SQL = f"""
+SELECT model, label, {", ".join(f"coalesce(p{k}_, 0) AS p{k}" for k in range(11))}, coalesce(p_other_, 0) AS p_other
+FROM ({CONFUSION_MATRIX_WIDE_SQL})
+"""
+
 COMPARE_MODELS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM model_predictions WHERE model IN ('svm', 'mlp', 'dense_net') AND prediction IS NOT NULL),
 e AS (

@@ -18,9 +18,16 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.option("inferSchema", True).csv(path)
 
 
-def scan_predictions(spark: SparkSession, path: str, names: Sequence[str] = ("prediction", "label")) -> DataFrame:
+def scan_predictions(
+    spark: SparkSession, path: str, names: Sequence[str] = ("prediction", "label"), schema: str | None = None
+) -> DataFrame:
     """Prediction files read by column position (prediction first) as integer
-    class ids; ``1.0`` is read through a double, so it becomes 1."""
+    class ids; ``1.0`` is read through a double, so it becomes 1.  With a
+    ``schema``, which may name folder keys after the file's columns, all of its
+    columns are returned."""
+    if schema is not None:
+        typed = spark.read.schema(schema).option("header", True).csv(path)
+        return typed.withColumns({n: F.col(n).cast("int") for n in names})
     raw = spark.read.option("header", True).csv(path)
     if len(raw.columns) < len(names):
         raise ValueError(f"expected at least {len(names)} columns in {path}, found {raw.columns}")
