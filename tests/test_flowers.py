@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from tilth.operators.features import assign_minibatches, index_labels, stratified_quotas, stratified_split
+from tilth.operators.features import assign_minibatches, index_by_frequency, index_labels, stratified_quotas, stratified_split
 from tilth.plans import flowers
 
 
@@ -46,11 +46,31 @@ def test_index_orders(spark):
     assert freq == ["z", "b", "c", "a"] and alpha == ["a", "b", "c", "z"]
 
 
-def test_stratified_quotas():
-    assert stratified_quotas([("a", 50), ("b", 50), ("c", 50)]) == {"a": 10, "b": 10, "c": 10}
-    assert stratified_quotas([("a", 7), ("b", 3), ("c", 2)]) == {"a": 2, "b": 1, "c": 0}
-    with pytest.raises(ValueError):
-        stratified_quotas([("a", 7), ("b", 1)])
+def quotas_of(spark, counts, **kwargs):
+    table = spark.createDataFrame(list(counts), "name string, n long")
+    return {r.name: r.quota for r in stratified_quotas(table, "name", **kwargs).collect()}
+
+
+def test_stratified_quotas(spark):
+    assert quotas_of(spark, [("a", 50), ("b", 50), ("c", 50)]) == {"a": 10, "b": 10, "c": 10}
+    assert quotas_of(spark, [("a", 7), ("b", 3), ("c", 2)]) == {"a": 2, "b": 1, "c": 0}
+    # The product of such counts does not fit a long.
+    assert quotas_of(spark, [("a", 30 * 10**9), ("b", 10**10)]) == {"a": 6 * 10**9, "b": 2 * 10**9}
+    assert quotas_of(spark, []) == {}
+    with pytest.raises(ValueError, match="'b' has 1 row"):
+        quotas_of(spark, [("a", 7), ("b", 1)])
+
+
+def test_more_than_100_000_classes(spark):
+    df = spark.range(0, 240_002).select("id", F.format_string("c%06d", F.col("id") % 120_001).alias("c"))
+    index = index_labels(df, "c", "alphabetAsc")
+    wrong = index_by_frequency(df, "c").where(F.col("label") != F.col("id") % 120_001)
+    assert index.where(F.col("label") != F.substring("c", 2, 6).cast("int")).count() == 0 and index.count() == 120_001
+    assert wrong.count() == 0
+    split = stratified_split(df, "id", "c")
+    # Equal remainders: the first names get the 48,001 test rows, one each.
+    picked = split.where("part = 'test'").agg(F.count("c"), F.count_distinct("c"), F.max("c")).first()
+    assert tuple(picked) == (48_001, 48_001, "c048000")
 
 
 def test_stratified_split_counts(spark, sf_dir):
@@ -59,7 +79,7 @@ def test_stratified_split_counts(spark, sf_dir):
     assert len({r.sample_id for r in rows}) == len(rows)
     per = Counter(r.species for r in rows)
     test = Counter(r.species for r in rows if r.part == "test")
-    assert test == Counter(stratified_quotas(sorted(per.items())))
+    assert test == Counter(quotas_of(spark, per.items()))
     again = {r.sample_id: r.part for r in flowers.flower_stratified_split(spark, sf_dir).collect()}
     assert again == {r.sample_id: r.part for r in rows}
 

@@ -11,7 +11,7 @@ from tilth.operators.metrics import confusion_cells, confusion_matrix_wide
 from tilth.functions.arrays import normalize_pixels, vector_to_columns
 from tilth.functions.images import byte_values
 from tilth.plans import flowers, staff
-from tilth.sources.csv import scan_csv
+from tilth.sources.csv import scan_csv, scan_csv_texts, sink_csv_texts
 from tilth.sources.images import scan_labeled_images
 from tilth.sources.text import scan_text_lines, sink_text_lines
 
@@ -160,3 +160,47 @@ def test_image_file_without_records_gives_no_rows(spark, scratch):
     with open(f"{scratch}/none-labels-idx1-ubyte", "wb") as f:
         f.write(struct.pack(">2I", 2049, 0))
     assert scan_labeled_images(spark, f"{scratch}/none-images-idx3-ubyte", f"{scratch}/none-labels-idx1-ubyte").count() == 0
+
+
+def _write_tiny_idx(folder, images, labels):
+    os.makedirs(folder)
+    with open(f"{folder}/train-images-idx3-ubyte", "wb") as f:
+        f.write(struct.pack(">4I", 2051, len(images), 1, 1) + bytes(images))
+    with open(f"{folder}/train-labels-idx1-ubyte", "wb") as f:
+        f.write(struct.pack(">2I", 2049, len(labels)) + bytes(labels))
+
+
+def test_image_files_of_equal_name_pair_within_their_folder(spark, scratch):
+    _write_tiny_idx(f"{scratch}/a", [10, 11], [0, 1])
+    _write_tiny_idx(f"{scratch}/b", [20, 21], [2, 3])
+    got = scan_labeled_images(spark, scratch, scratch, recursive=True).collect()
+    want = [("a/train", 0, 0, 10), ("a/train", 1, 1, 11), ("b/train", 0, 2, 20), ("b/train", 1, 3, 21)]
+    assert sorted((r["pair"], r["index"], r["label"], r["pixels"][0]) for r in got) == want
+
+
+def test_images_without_labels_fail(spark, scratch):
+    _write_tiny_idx(f"{scratch}/x", [10, 11, 12], [0, 1])
+    with pytest.raises(Exception, match="image and label counts differ: train"):
+        scan_labeled_images(spark, f"{scratch}/x/train-images-idx3-ubyte", f"{scratch}/x/train-labels-idx1-ubyte").collect()
+
+
+def test_csv_texts_come_back_unchanged(spark, scratch):
+    # Made-up species names with every character that CSV treats specially.
+    texts = [None, "", " both ends ", 'say "hi"', '"', "a,b", "back\\slash", '\\"', "two\nlines", "two\r\nlines", "old\rline", "007", "null", "#1"]
+    df = spark.createDataFrame([(t, float(i)) for i, t in enumerate(texts)], "species string, n double").coalesce(1)
+    sink_csv_texts(df, f"{scratch}/csv")
+    back = scan_csv_texts(spark, f"{scratch}/csv")
+    assert {float(r.n): r.species for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_salary_mean_of_text_files(spark, scratch):
+    # Made-up worker lines; the second file ends its lines in other ways.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w", newline="") as f:
+        f.write("Ann\tIT\tF\t1,000\nBob\tIT\tM\t500\nshort\n")
+    with open(f"{scratch}/in/b.txt", "w", newline="") as f:
+        f.write("Cleo\tHR\tF\t2000\r\nDan\tHR\tM\tn/a\rAnn\tIT\tF\t1,000\r\n")
+    got = staff.salary_mean_of_files(spark, f"{scratch}/in", quarantine_dir=f"{scratch}/q").collect()
+    assert {r.gender: (r.lines, round(r.average_salary, 6)) for r in got} == {"F": (3, 1333.333333), "M": (1, 500.0)}
+    rejected = spark.read.parquet(f"{scratch}/q").collect()
+    assert {(os.path.basename(r.source), r.value, r.reason) for r in rejected} == {("a.txt", "short", "short"), ("b.txt", "Dan\tHR\tM\tn/a", "bad_number")}

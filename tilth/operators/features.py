@@ -12,49 +12,62 @@ table and ranks inside each bucket, so the sort is spread over
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tilth.functions.hashing import seeded_hash, seeded_uniform
+from tilth.session import materialize
+
+# A class table of up to this many rows is sent to every task; a larger one
+# meets the rows in a shuffled join, whose hot keys adaptive execution splits.
+SMALL_TABLE_ROWS = 100_000
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Append the 0-based position of each row in the given total order.
+
+    Rows are sorted across tasks and numbered inside each; only the sizes of the
+    sorted parts, one number per task, are added up outside.  The sorted rows are
+    checkpointed, because a second sort could cut the parts elsewhere.
+    """
+    placed = materialize(df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()))
+    # The id holds the part in its upper bits and the place within it in the lower 33.
+    part, place = F.shiftright("__at", 33), F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    starts = F.create_map(*[F.lit(v) for (p, _), start in zip(sizes, before) for v in (p, start)]) if sizes else F.create_map(F.lit(0), F.lit(0))
+    return placed.withColumn(out, F.element_at(starts, part) + place).drop("__at")
+
 
-# Upper bound on the number of classes an index may hold; the index is
-# collected to the driver and joined back as a small table.
-MAX_CLASSES = 100_000
+def _small_or_shuffled(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast when its counted size allows it."""
+    small = table.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+    return F.broadcast(table) if small else table
 
 
 def index_labels(df: DataFrame, col: str, order: str = "frequencyDesc", out: str = "label") -> DataFrame:
-    """Small table ``(col, rows, out)`` mapping each distinct value to a 0-based id.
+    """Table ``(col, rows, out)`` mapping each distinct value to a 0-based id.
 
     ``order`` is ``frequencyDesc`` (most frequent first, ties by ascending
     text) or ``alphabetAsc`` (ascending text).  Rows where ``col`` is NULL are
     not indexed.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    rows = counts.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct values in {col}")
-    if order == "frequencyDesc":
-        ranked = sorted(rows, key=lambda r: (-r["rows"], r[col]))
-    elif order == "alphabetAsc":
-        ranked = sorted(rows, key=lambda r: r[col])
-    else:
+    orders = {"frequencyDesc": [F.desc("rows"), F.asc(col)], "alphabetAsc": [F.asc(col)]}
+    if order not in orders:
         raise ValueError(f"unknown order {order}")
-    schema = StructType(
-        [StructField(col, StringType(), False), StructField("rows", LongType(), False), StructField(out, IntegerType(), False)]
-    )
-    data = [(r[col], r["rows"], i) for i, r in enumerate(ranked)]
-    return df.sparkSession.createDataFrame(data, schema)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return number_in_order(counts, orders[order], out).withColumn(out, F.col(out).cast("int"))
 
 
 def apply_index(df: DataFrame, index: DataFrame, col: str, out: str = "label", dtype: str = "double") -> DataFrame:
-    """Attach the id of ``col`` from a small index table; values missing from
+    """Attach the id of ``col`` from an index table; values missing from
     the index make the job fail, as an indexer with ``handleInvalid=error``."""
-    small = index.select(F.col(col).alias("__key"), F.col(out).cast(dtype).alias(out))
-    joined = df.join(F.broadcast(small), df[col] == small["__key"], "left")
+    ids = index.select(F.col(col).alias("__key"), F.col(out).cast(dtype).alias(out))
+    joined = df.join(_small_or_shuffled(ids), df[col] == F.col("__key"), "left")
     checked = F.when(F.col(out).isNull(), F.raise_error(F.concat(F.lit("value not in index: "), F.col(col).cast("string"))))
     return joined.withColumn(out, F.coalesce(F.col(out), checked.cast(dtype))).drop("__key")
 
@@ -119,22 +132,25 @@ def _join_null_safe(left: DataFrame, right: DataFrame, null_safe_keys: Sequence[
     return left.join(renamed, cond, "inner").select(*[left[c] for c in left.columns], *extra)
 
 
-def stratified_quotas(counts: list[tuple[str, int]], test_size: float = 0.2) -> dict[str, int]:
-    """Test rows per class: ``ceil(test_size * n)`` in total, each class the floor
-    of its proportional share, the rest to the largest remainders (ties to the
-    smaller class name).  A class of one row cannot be split."""
-    for name, n in counts:
-        if n < 2:
-            raise ValueError(f"class {name!r} has {n} row; each class needs at least 2 to stratify")
-    total = sum(n for _, n in counts)
-    frac = Fraction(str(test_size))
-    n_test = math.ceil(frac * total)
-    quotas = {name: (n_test * n) // total for name, n in counts}
-    remainders = {name: (n_test * n) % total for name, n in counts}
-    left = n_test - sum(quotas.values())
-    for name, _ in sorted(counts, key=lambda c: (-remainders[c[0]], c[0] is None, c[0]))[:left]:
-        quotas[name] += 1
-    return quotas
+def stratified_quotas(counts: DataFrame, label_col: str, test_size: float = 0.2, out: str = "quota") -> DataFrame:
+    """Test rows per class from a table of ``label_col`` and ``n``.
+
+    ``ceil(test_size * total)`` rows are shared out: each class gets the floor of
+    its proportional share, the rest goes to the largest remainders (ties to the
+    smaller class name, NULL last).  A class of one row cannot be split.
+    """
+    total, least = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.min(F.struct("n", F.col(label_col).cast("string")))).first()
+    if total and least[0] < 2:
+        raise ValueError(f"class {least[1]!r} has {least[0]} row; each class needs at least 2 to stratify")
+    n_test = math.ceil(Fraction(str(test_size)) * total)
+    # Decimals: the product of two row counts may exceed a long.
+    share = F.col("n").cast("decimal(19,0)") * F.lit(n_test).cast("decimal(18,0)")
+    whole = F.lit(max(total, 1)).cast("decimal(19,0)")
+    rest = share % whole
+    shares = counts.withColumns({"__rest": rest, out: ((share - rest) / whole).cast("long")})
+    ranked = number_in_order(shares, [F.desc("__rest"), F.asc_nulls_last(label_col)], "__place")
+    left = n_test - (ranked.agg(F.sum(out)).first()[0] or 0)
+    return ranked.select(label_col, (F.col(out) + (F.col("__place") < left).cast("long")).alias(out))
 
 
 def stratified_split(
@@ -142,20 +158,13 @@ def stratified_split(
 ) -> DataFrame:
     """Exact-size split that keeps class proportions in the test part.
 
-    Class counts and quotas are class-sized and computed on the driver; rows
-    are then ranked inside each class by a seeded hash and the first
-    ``quota`` of each class go to test.
+    Rows are ranked inside each class by a seeded hash and the first ``quota``
+    of each class go to test.
     """
-    rows = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError("too many classes to stratify")
-    quotas = stratified_quotas([(r[label_col], r["n"]) for r in rows], test_size)
-    quota_df = df.sparkSession.createDataFrame(
-        [(k, v) for k, v in quotas.items()],
-        StructType([StructField(label_col, df.schema[label_col].dataType, True), StructField("__quota", LongType())]),
-    )
+    counts = materialize(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")))
+    quotas = stratified_quotas(counts, label_col, test_size, out="__quota")
     ranked = rank_within_groups(df, [label_col], seeded_hash(id_col, seed), id_col, rank="__rank")
-    with_quota = _join_null_safe(ranked, F.broadcast(quota_df), [label_col])
+    with_quota = _join_null_safe(ranked, _small_or_shuffled(quotas), [label_col])
     part = F.when(F.col("__rank") <= F.col("__quota"), F.lit("test")).otherwise(F.lit("train"))
     return with_quota.withColumn(out, part).drop("__rank", "__quota")
 
@@ -195,6 +204,7 @@ __all__ = [
     "index_alphabetically",
     "index_by_frequency",
     "index_labels",
+    "number_in_order",
     "random_split",
     "rank_within_groups",
     "stratified_quotas",

@@ -25,7 +25,7 @@ from tilth.operators.features import (
 )
 from tilth.operators.metrics import correct_flag, cross_entropy
 from tilth.session import fresh_dir, materialize, read_table, sized_for_iterations
-from tilth.sources.csv import sink_predictions
+from tilth.sources.csv import scan_csv_texts, sink_predictions
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SEED = 42
@@ -53,13 +53,24 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flower_samples")
 
 
-def flower_feature_means_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_means(samples: DataFrame) -> DataFrame:
     """Row count and the mean of each measurement per species (NULL species
     is a group; NULL measurements are skipped)."""
-    flowers = unique_samples(_samples(spark, data_dir), (*MEASUREMENTS, "species"))
+    flowers = unique_samples(samples, (*MEASUREMENTS, "species"))
     return flowers.groupBy("species").agg(F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in MEASUREMENTS])
 
 
+def flower_feature_means_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`feature_means` of the stored samples."""
+    return feature_means(_samples(spark, data_dir))
+
+
+def feature_means_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`feature_means` of CSV files with a header, columns found by name."""
+    texts = scan_csv_texts(spark, path)
+    return feature_means(texts.withColumns({c: F.col(c).cast("double") for c in MEASUREMENTS}))
+
+
 def distinct_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct species values, NULL counted once."""
     return distinct_count(_samples(spark, data_dir), "species", alias="classes")

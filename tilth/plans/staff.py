@@ -27,6 +27,7 @@ from tilth.operators.aggregate import group_sum_count, sql_over_view
 from tilth.operators.clean import BAD_NUMBER, SHORT, drop_malformed, parse_staff_lines, rejected_rows, split_fields
 from tilth.session import fresh_dir, read_table
 from tilth.sources.json_array import WORKER_RECORD_FIELDS, corrupt_json_files, records_from_json_text
+from tilth.sources.text import scan_text_lines
 
 # ---------------------------------------------------------------------------
 # Line jobs
@@ -113,6 +114,20 @@ def staff_salary_mean_text(spark: SparkSession, data_dir: str, quarantine_dir: s
     return salary_mean_by_gender(lines)
 
 
+def salary_mean_of_files(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid lines and mean salary per gender text of the text files in a folder.
+
+    Lines that do not parse are first written, with their file and the reason,
+    to a quarantine table.
+    """
+    parsed = parse_staff_lines(scan_text_lines(spark, path), keep=("source", "value"))
+    target = quarantine_dir or fresh_dir(spark, "staff-file-quarantine")
+    rejected_rows(parsed).select("source", "value", "reason").write.mode("overwrite").parquet(target)
+    return group_sum_count(drop_malformed(parsed), "gender", "salary", n="lines", mean="average_salary").select(
+        "gender", "lines", "average_salary"
+    )
+
+
 def salary_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct salary text with its line count and parsed values."""
     lines = read_table(spark, data_dir, "staff_lines")

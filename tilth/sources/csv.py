@@ -18,6 +18,25 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.option("inferSchema", True).csv(path)
 
 
+# Stands for a missing field while parsing; no text holds these two noncharacters.
+MISSING = "\uffff\uffff"
+
+
+def scan_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header line, every column as the exact text of its field.
+
+    Quotes inside a field are doubled, fields may hold line breaks, and only an
+    empty field without quotes is NULL.  Since a line break may belong to a field,
+    each file is read by one task.
+    """
+    return spark.read.options(header=True, multiLine=True, escape='"', nullValue=MISSING, emptyValue="").csv(path)
+
+
+def sink_csv_texts(df: DataFrame, path: str) -> None:
+    """Write CSV that :func:`scan_csv_texts` reads back unchanged."""
+    df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def scan_predictions(
     spark: SparkSession, path: str, names: Sequence[str] = ("prediction", "label"), schema: str | None = None
 ) -> DataFrame:
