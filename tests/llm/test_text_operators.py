@@ -112,6 +112,12 @@ def test_shared_runs_are_boilerplate_without_an_article(spark):
     assert together == [[f"{i}. page with a story of its own"] for i in range(4)]
 
 
+def test_every_page_of_a_large_batch_comes_back_once(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>{' '.join(f'w{i}x{k}' for k in range(12))}</p>") for i in range(700)]
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(i, page[3:-4]) for i, _, page in rows]
+
+
 def test_sections_sum_to_the_document():
     ends = np.array([3, 6, 7, 12])
     assert token_counts.allot(np.array([2, 5, 9, 12]), ends, "first").tolist() == [0, 0, 1, 3]

@@ -24,6 +24,8 @@ from tilth.session import read_table, ship_package
 SHARED_RUN = 8
 #: Pages and characters of one host whose streams are compared at a time.
 PAGES_AT_A_TIME, CHARS_AT_A_TIME = 1_000, 8_000_000
+#: Rows of a batch that are turned into Python strings at a time.
+ROWS_AT_A_TIME = 200
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -181,8 +183,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
         for batch in batches:
             ids, urls = batch.schema.field("id").type, batch.schema.field("url").type
-            for start in range(0, batch.num_rows, 200):
-                for own, page_id, url, page in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns), strict=True):
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                for own, page_id, url, page in zip(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_A_TIME).columns), strict=True):
                     if held and (own != host or len(held) >= PAGES_AT_A_TIME or chars > CHARS_AT_A_TIME):
                         yield release()
                         held, chars = [], 0
