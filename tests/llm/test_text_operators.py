@@ -73,6 +73,20 @@ def test_disguised_words_are_restored(spark):
         assert model.score(text) < 0.3, text
 
 
+@pytest.fixture(scope="module")
+def insults():
+    # Made-up evidence on mild insults, and letters of a few plain words.
+    plain = "river stone window garden paper morning silver bottle you are such a person with the other looks " * 200
+    return toxicity.ToxicityModel(toxicity.letter_counts([plain]), {"idiot": 0.9, "stupid": 0.9, "loser": 0.9, "silly": 0.9})
+
+
+def test_spaced_words_are_restored_like_others(insults):
+    for text in ("i d ! o t", "$ t u p i d", "1 o s e r", "i d d d i o t", "you are a 1 o s e r", "i d | o t", "| d i o t", "i | d | i | o | t", "s i | | y", "s_t_u_p_i_d", "s t u p ! d !"):
+        assert insults.strongest(text) == 0.9, text
+    for text in ("r ! v e r", "1 2 3 4 5", "| | | | |", "a | b | c | d", "! ! ! !", "_" * 5000 + "ab", "| " * 5000 + "ab"):
+        assert insults.strongest(text) == 0, text
+
+
 def ranked(labels, scores):
     good, bad = scores[labels == 1], scores[labels == 0]
     return np.mean([(s > bad).mean() + 0.5 * (s == bad).mean() for s in good])

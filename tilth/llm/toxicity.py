@@ -41,7 +41,11 @@ CAUTION = 4.0
 REMEMBERED_WORDS = 150_000
 
 WORD = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*~|]{1,3}){3,}\w(?!\w)")
+#: A letter or a sign for one, and what may lie between two of them.  A bar is a
+#: sign as well as a gap: it counts as a gap here, and may lead or end the run.
+UNIT = rf"(?:[^\W_]|[{re.escape(''.join(c for c in DISGUISES if not c.isalnum() and c != '|'))}])"
+GAP = r"(?:[ .\-*~]{1,3}(?:[|_][ .\-*~]{0,3})*|(?:[|_][ .\-*~]{0,3})+)"
+SPACED = re.compile(rf"(?<!\w)(?:\|[ .\-*~]{{1,3}}){{0,2}}(?:{UNIT}{GAP}){{2,}}{UNIT}(?!\w)(?:[ .\-*~]{{1,3}}\|(?!\w)){{0,2}}")
 LETTERS = 28
 OTHER, BORDER, SKIP = 26, 27, 255
 
@@ -159,10 +163,12 @@ class ToxicityModel:
             self.words.update((t, self.of_token(t)) for t in new)
         found = max(map(self.words.__getitem__, tokens), default=0.0)
         for spaced in set(SPACED.findall(text)):
-            # Letters may precede the hidden word ("a s t u p i d"): try each start.
-            joined = re.sub(r"(.)\1{2,}", r"\1\1", re.sub(r"[\W_]+", "", spaced))
-            joined = "".join(DISGUISES.get(c, c)[0] for c in joined)
-            found = max(found, *(self.of_word(joined[i:]) for i in range(len(joined))))
+            signs = re.sub(r"[ .\-_*~]+", "", spaced)
+            for joined in {signs, signs.replace("|", "")}:
+                if len(joined) > 3:
+                    # Letters may precede the hidden word ("a s t u p i d"): try each start.
+                    word = self.restore(joined)
+                    found = max(found, *(self.of_word(word[i:]) for i in range(len(word))), 0.0)
         return found
 
     def score(self, text: str) -> float:
