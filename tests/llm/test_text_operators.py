@@ -87,6 +87,13 @@ def test_spaced_words_are_restored_like_others(insults):
         assert insults.strongest(text) == 0, text
 
 
+def test_long_and_glued_words_are_restored(insults):
+    for text in (f"stu{'u' * 60}pid", "you/1d10t", "you!1d10t/man", "you-id!ot-you", "such-i.d.i.0.t", "river-stone-window-garden-paper-morning-1d10t", "you,$tup1d,person"):
+        assert insults.strongest(text) == 0.9, text
+    for text in ("river-st0ne/window", "x1" * 20_000):
+        assert insults.strongest(text) == 0, text
+
+
 def ranked(labels, scores):
     good, bad = scores[labels == 1], scores[labels == 0]
     return np.mean([(s > bad).mean() + 0.5 * (s == bad).mean() for s in good])

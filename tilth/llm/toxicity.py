@@ -34,6 +34,8 @@ DISGUISES = {
 }
 #: Signs that may also be mere separators inside a word.
 SEPARATORS = "!$|+.-_*~'`^:,/\\#%&()"
+#: Between glued words: any separator, or only those that stand for no letter.
+GLUE = [re.compile(rf"[{re.escape(''.join(signs))}]+") for signs in (SEPARATORS, sorted(set(SEPARATORS) - set(DISGUISES)))]
 #: Lengths of the word beginnings that carry evidence besides whole words.
 BEGINNINGS = range(4, 10)
 #: Standard errors by which evidence must stay sure; lets rare words carry little.
@@ -106,6 +108,7 @@ class ToxicityModel:
         known = letter_counts(words) * (0.02 * self.letters.sum() / max(1, 4 * len(words)))
         runs = (self.letters + known + 0.05).reshape(LETTERS, LETTERS, LETTERS)
         self.costs = -np.log(runs / runs.sum(axis=2, keepdims=True))
+        self.longest = max(map(len, self.evidence), default=0)
         self.words: dict[str, float] = {}
 
     def __getstate__(self) -> dict:
@@ -115,11 +118,11 @@ class ToxicityModel:
         self.__dict__.update(state)
         self._ready()
 
-    def restore(self, token: str) -> str:
-        """The likeliest word behind a disguised token (lower case): each sign
-        is a letter it may stand for or nothing, each run of a letter one or two
-        of it."""
-        costs, paths = self.costs, {(BORDER, BORDER): (0.0, "")}
+    def restore(self, token: str) -> list[str]:
+        """The likeliest letters behind each run of a sign in a disguised token
+        (lower case): each sign is a letter it may stand for or nothing, each run
+        of a letter one or two of it."""
+        costs, paths = self.costs, {(BORDER, BORDER): (0.0, None)}
         for run in re.finditer(r"(.)\1*", token):
             sign, n = run[1], len(run[0])
             letters = sign if sign.isalpha() and sign not in DISGUISES else DISGUISES.get(sign, "") + sign * sign.isalpha()
@@ -127,7 +130,7 @@ class ToxicityModel:
             if sign in SEPARATORS or not ways:
                 ways.append(("", 1.0 if sign not in DISGUISES else 6.0))
             reached: dict = {}
-            for (a, b), (cost, text) in paths.items():
+            for (a, b), (cost, before) in paths.items():
                 for added, extra in ways:
                     x, y, total = a, b, cost + extra
                     for c in added:
@@ -135,9 +138,29 @@ class ToxicityModel:
                         total += costs[x, y, z]
                         x, y = y, z
                     if (x, y) not in reached or total < reached[x, y][0]:
-                        reached[x, y] = (total, text + added)
+                        reached[x, y] = (total, (before, added))
             paths = reached
-        return min((cost + costs[a, b, BORDER], text) for (a, b), (cost, text) in paths.items())[1]
+        end = min(paths, key=lambda at: paths[at][0] + costs[at][BORDER])
+        step, letters = paths[end][1], []
+        while step:
+            step, added = step
+            letters.append(added)
+        return letters[::-1]
+
+    def of_hidden(self, token: str, anywhere: bool = False) -> float:
+        """Strongest evidence in a disguised token.  A word may begin at its start
+        and after each separator, or ``anywhere``."""
+        letters = self.restore(token)
+        starts, at = {0}, 0
+        for run, added in zip(re.finditer(r"(.)\1*", token), letters, strict=True):
+            if anywhere:
+                starts.update(range(at, at + len(added)))
+            at += len(added)
+            if run[1] in SEPARATORS:
+                starts.add(at)
+        word = "".join(letters)
+        # One letter more than the longest known word tells a whole word from a beginning.
+        return max(self.of_word(word[i : i + self.longest + 1]) for i in starts)
 
     def of_word(self, word: str) -> float:
         known = self.evidence.get
@@ -149,8 +172,9 @@ class ToxicityModel:
         if token.isalpha() and not re.search(r"(.)\1\1", token):
             return found
         core = re.sub(r"^([^\w$@!|+€£]+)|(?<=\w)(\W)\2+$|[^\w$@!|+€£]+$", "", token)
-        if 3 <= len(core) <= 40 and any(c.isalpha() for c in core) and not (core.isalpha() and not re.search(r"(.)\1\1", core)):
-            found = max(found, self.of_word(self.restore(core)))
+        for part in {core}.union(*(glue.split(core) for glue in GLUE)):
+            if len(part) >= 3 and any(c.isalpha() for c in part) and not (part.isalpha() and not re.search(r"(.)\1\1", part)):
+                found = max(found, self.of_hidden(part))
         return found
 
     def strongest(self, text: str) -> float:
@@ -167,8 +191,7 @@ class ToxicityModel:
             for joined in {signs, signs.replace("|", "")}:
                 if len(joined) > 3:
                     # Letters may precede the hidden word ("a s t u p i d"): try each start.
-                    word = self.restore(joined)
-                    found = max(found, *(self.of_word(word[i:]) for i in range(len(word))), 0.0)
+                    found = max(found, self.of_hidden(joined, anywhere=True))
         return found
 
     def score(self, text: str) -> float:
