@@ -139,6 +139,15 @@ def test_every_page_of_a_large_batch_comes_back_once(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(i, page[3:-4]) for i, _, page in rows]
 
 
+def test_boilerplate_is_found_across_a_whole_host(spark):
+    # Two pages share each line, and lie far apart by id and in different partitions.
+    lines = [" ".join(f"line{i}x{k}" for k in range(9)) for i in range(600)]
+    rows = [(i, f"http://a.example/{i}", f"<p>{lines[i % 600]}</p><p>{i} story</p>") for i in range(1200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    found = {r.page_id: r.text for r in main_text.main_texts(pages).collect()}
+    assert found == {i: f"{i} story" for i in range(1200)}
+
+
 def test_sections_sum_to_the_document():
     ends = np.array([3, 6, 7, 12])
     assert token_counts.allot(np.array([2, 5, 9, 12]), ends, "first").tolist() == [0, 0, 1, 3]

@@ -2,28 +2,29 @@
 
 Markup settles most of it: text inside a declared article is content, menus,
 footers, forms and the like are not.  Pages without a declared article leave
-their other blocks open.  For these, the token streams of a host's pages are
-joined and their suffixes sorted; a long run of tokens that several pages of the
-host share is boilerplate, and only what is unique to a page stays.
+their other blocks open.  For these, runs of tokens are counted over all pages of
+the host; a run that several pages share is boilerplate, and only what is unique
+to a page stays.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.session import read_table, ship_package
+from tilth.session import fresh_dir, read_table, ship_package
 
-#: Tokens that a run shared by several pages has at least (a power of two).
+#: Tokens that a run shared by several pages has at least.
 SHARED_RUN = 8
-#: Pages and characters of one host whose streams are compared at a time.
-PAGES_AT_A_TIME, CHARS_AT_A_TIME = 1_000, 8_000_000
+#: Runs that a task counts before it passes the counts on.
+RUNS_AT_A_TIME = 500_000
 #: Rows of a batch that are turned into Python strings at a time.
 ROWS_AT_A_TIME = 200
 
@@ -100,109 +101,115 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
     return inside, outside
 
 
-def shared_tokens(streams: list[list[str]]) -> list[np.ndarray]:
-    """For each page's tokens, which lie in a run of at least ``SHARED_RUN``
-    tokens that another page has too.
-
-    The suffixes of all streams are ranked by their first 1, 2, 4 and 8 tokens;
-    equal ranks on distinct pages are shared runs.
-    """
-    sizes = np.array([len(s) for s in streams], dtype=np.int64)
-    total = int(sizes.sum())
-    page = np.repeat(np.arange(len(streams)), sizes)
-    covered = np.zeros(total, dtype=bool)
-    if total >= SHARED_RUN:
-        numbers: dict[str, int] = {}
-        rank = np.fromiter((numbers.setdefault(t, len(numbers)) for s in streams for t in s), dtype=np.int64, count=total)
-        width = 1
-        while width < SHARED_RUN:
-            ahead = np.full(total, -1, dtype=np.int64)
-            ahead[:-width] = rank[width:]
-            ahead[:-width][page[width:] != page[:-width]] = -1
-            pairs = np.where((rank < 0) | (ahead < 0), -1, rank * (total + 1) + ahead)
-            _, rank = np.unique(pairs, return_inverse=True)
-            rank = np.where(pairs < 0, -1, rank)
-            width *= 2
-        whole = np.flatnonzero(rank >= 0)
-        order = whole[np.lexsort((page[whole], rank[whole]))]
-        first = np.r_[True, rank[order][1:] != rank[order][:-1]]
-        group = np.cumsum(first) - 1
-        starts = np.flatnonzero(first)
-        ends = np.r_[starts[1:], len(order)] - 1
-        several = page[order[starts]] != page[order[ends]] if len(order) else np.zeros(0, dtype=bool)
-        for at in range(SHARED_RUN):
-            covered[order[several[group]] + at] = True
-    return np.split(covered, np.cumsum(sizes)[:-1])
+def runs(host: str, own: list[str]) -> list[int]:
+    """A 64-bit hash of the host and each run of ``SHARED_RUN`` tokens in a page's blocks."""
+    tokens = " ".join(own).split(" ")
+    start = hashlib.blake2b(f"{host} ".encode("utf-8", "surrogatepass"), digest_size=8)
+    found = []
+    for at in range(len(tokens) - SHARED_RUN + 1):
+        run = start.copy()
+        run.update(" ".join(tokens[at : at + SHARED_RUN]).encode("utf-8", "surrogatepass"))
+        found.append(int.from_bytes(run.digest(), "little", signed=True))
+    return found
+
+
+def without(host: str, own: list[str], shared: set[int]) -> list[str]:
+    """A page's blocks without the tokens that lie in a shared run."""
+    covered: set[int] = set()
+    for at, run in enumerate(runs(host, own)):
+        if run in shared:
+            covered.update(range(at, at + SHARED_RUN))
+    at, left = 0, []
+    for block in own:
+        tokens = block.split(" ")
+        text = " ".join(t for i, t in enumerate(tokens, at) if i not in covered)
+        at += len(tokens)
+        if text:
+            left.append(text)
+    return left
 
 
 def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """Blocks of each page without the runs it shares with other pages."""
-    streams = [[t for b in own for t in b.split(" ")] for own in pages]
-    kept = []
-    for own, covered in zip(pages, shared_tokens(streams), strict=True):
-        at, left = 0, []
-        for block in own:
-            tokens = block.split(" ")
-            text = " ".join(t for t, c in zip(tokens, covered[at : at + len(tokens)], strict=True) if not c)
-            at += len(tokens)
-            if text:
-                left.append(text)
-        kept.append(left)
-    return kept
-
-
-def _finished(pages: list[tuple]) -> list[str]:
-    """Texts of one host's pages: declared articles, else what is unique."""
-    found = [blocks(page) for _, _, page in pages]
-    texts = ["\n".join(inside) for inside, _ in found]
-    if any(outside and not inside for inside, outside in found):
-        for i, left in enumerate(unique_runs([outside for _, outside in found])):
-            texts[i] = texts[i] or "\n".join(left)
-    return texts
+    """Blocks of each page of one host without the runs it shares with other pages."""
+    counts = Counter(run for own in pages for run in set(runs("", own)))
+    shared = {run for run, n in counts.items() if n > 1}
+    return [without("", own, shared) for own in pages]
+
+
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of pages that markup settles; the open blocks of every page; and for
+    pages that are not settled a key of their host and blocks."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            rows = batch.slice(start, ROWS_AT_A_TIME)
+            texts, opened, keys = [], [], []
+            for host, page in zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True):
+                inside, outside = blocks(page)
+                settled = bool(inside) or not outside
+                texts.append("\n".join(inside) if settled else None)
+                opened.append(outside)
+                keys.append(None if settled else hashlib.blake2b("\n".join([host, *outside]).encode("utf-8", "surrogatepass"), digest_size=16).digest())
+            columns = [rows["host"], rows["id"], rows["url"], pa.array(texts, pa.string()), pa.array(opened, pa.list_(pa.string())), pa.array(keys, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "id", "url", "text", "blocks", "page"])
+
+
+def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many pages each run occurs."""
+    counts: Counter = Counter()
+
+    def release() -> pa.RecordBatch:
+        found = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["run", "n"])
+        counts.clear()
+        return found
+
+    for batch in batches:
+        for host, own in zip(batch["host"], batch["blocks"], strict=True):
+            counts.update(set(runs(host.as_py(), own.as_py())))
+            if len(counts) >= RUNS_AT_A_TIME:
+                yield release()
+    yield release()
+
+
+def _page_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each page."""
+    for batch in batches:
+        for host, own, page in zip(batch["host"], batch["blocks"], batch["page"], strict=True):
+            found = list(set(runs(host.as_py(), own.as_py())))
+            yield pa.RecordBatch.from_arrays([pa.array([page.as_py()] * len(found), pa.binary()), pa.array(found, pa.int64())], ["page", "run"])
+
+
+def _strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of pages that markup does not settle."""
+    for batch in batches:
+        texts = ["\n".join(without(host.as_py(), own.as_py(), set(shared.as_py() or ()))) for host, own, shared in zip(batch["host"], batch["blocks"], batch["shared"], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
     Blocks are joined by line feeds.  Null and empty pages give an empty text.
-    Pages are dealt out in ranges of host and id, so a host with very many pages
-    spreads over several tasks, each of which sees enough of its boilerplate.
+    Pages are parsed once, where they lie.  Runs are counted over whole hosts, but
+    dealt out by run, so a host with very many pages spreads over all tasks.
     """
-    ship_package(pages.sparkSession)
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        host, chars = None, 0
-
-        def release() -> pa.RecordBatch:
-            texts = _finished(held)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in held], type=ids), pa.array([x[1] for x in held], type=urls), pa.array(texts, type=pa.string()), pa.array(map(len, texts), type=pa.int64())],
-                ["id", "url", "text", "n_chars"],
-            )
-
-        for batch in batches:
-            ids, urls = batch.schema.field("id").type, batch.schema.field("url").type
-            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-                for own, page_id, url, page in zip(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_A_TIME).columns), strict=True):
-                    if held and (own != host or len(held) >= PAGES_AT_A_TIME or chars > CHARS_AT_A_TIME):
-                        yield release()
-                        held, chars = [], 0
-                    host = own
-                    held.append((page_id, url, page))
-                    chars += len(page)
-        if held:
-            yield release()
-
+    spark = pages.sparkSession
+    ship_package(spark)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     source = pages.select(host.alias("host"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     kinds = {f.name: f.dataType.simpleString() for f in source.schema}
-    return (
-        source.repartitionByRange("host", "id")
-        .sortWithinPartitions("host", "id")
-        .mapInArrow(extract, f"id {kinds['id']}, url {kinds['url']}, text string, n_chars long")
-        .withColumnsRenamed({"id": id_col, "url": url_col})
-    )
+    place = fresh_dir(spark, "page-blocks")
+    source.mapInArrow(_parse, f"host string, id {kinds['id']}, url {kinds['url']}, text string, blocks array<string>, page binary").write.parquet(place)
+    parsed = spark.read.parquet(place)
+    texts = parsed.where("page is null").select("id", "url", "text")
+    unsettled = parsed.where("page is not null")
+    if not unsettled.isEmpty():
+        counts = parsed.select("host", "blocks").mapInArrow(_count_runs, "run long, n long")
+        shared = counts.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")
+        # Pages with equal host and blocks share a key, and what is shared on them is equal too.
+        found = unsettled.select("host", "blocks", "page").mapInArrow(_page_runs, "page binary, run long").join(shared, "run").groupBy("page").agg(F.collect_set("run").alias("shared"))
+        stripped = unsettled.select("host", "id", "url", "blocks", "page").join(found, "page", "left").select("host", "id", "url", "blocks", "shared")
+        texts = texts.unionByName(stripped.mapInArrow(_strip, f"id {kinds['id']}, url {kinds['url']}, text string"))
+    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
