@@ -174,6 +174,17 @@ def test_mixing_reaches_its_targets(spark, odd_dir):
     assert {d: round(t / total, 3) for d, t in tokens.items()} == mixing.TARGET_WEIGHTS
 
 
+def test_rates_reach_their_targets_with_every_document_kept(spark):
+    rng = np.random.default_rng(5)
+    shares = np.vstack([rng.dirichlet([0.3, 0.1, 0.1], 400), np.eye(3).repeat(5, axis=0)])
+    words = rng.integers(20, 200, len(shares))
+    table = spark.createDataFrame([(int(n), [float(x) for x in m]) for n, m in zip(words, shares, strict=True)], "n_words long, membership array<double>").coalesce(1).cache()
+    rates = np.array([r[0] for r in table.select(mixing.fit_rates(table, [0.5, 0.3, 0.2], least=1.0)).collect()])
+    tokens = (words * rates) @ shares
+    assert rates.min() >= 1
+    assert np.abs(tokens / tokens.sum() - [0.5, 0.3, 0.2]).max() < 1e-5
+
+
 def test_mixing_leaves_no_document_out(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     mixed = mixing.mix(docs)

@@ -2,13 +2,15 @@
 
 A classifier trained on a bounded table of labelled documents gives each document
 its probabilities over domains, so a text of two languages counts for both.  The
-rates at which documents are repeated are then fitted by projected gradient steps
+rates at which documents are repeated are then fitted by Newton steps
 on a least-squares problem: expected tokens per domain against their targets.
 Every step is one aggregate over a narrow table; all of it is DataFrame work.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -27,7 +29,9 @@ TRAINING_DOCUMENTS = 4_000
 WORD_BUCKETS = 1_024
 #: Words that a document's evidence counts as; keeps long mixed texts mixed.
 EVIDENCE_WORDS = 25.0
+#: Steps for one size of the mixed corpus; a handful suffices where targets can be reached.
 MAX_STEPS = 60
+#: Distance of a domain's share of tokens from its target that counts as reached.
 TOLERANCE = 1e-6
 
 
@@ -72,47 +76,64 @@ def with_memberships(docs: DataFrame, model: PipelineModel, text_col: str = "tex
     )
 
 
-def rate_of(steps: list[list[float]], least: float, n_domains: int) -> Column:
-    """A document's rate after the given gradient steps, as one expression of its
-    membership; each step is cut off at the least rate allowed."""
-    start = F.lit(max(1.0, least))
-    if not steps:
-        return start
-    move = lambda step: sum((F.col("membership")[k] * step[k] for k in range(n_domains)), F.lit(0.0))
-    table = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    return F.aggregate(table, start, lambda rate, step: F.greatest(F.lit(float(least)), rate - move(step)))
-
-
 def fit_rates(memberships: DataFrame, targets: list[float], least: float = 0.0, growth: float | None = None) -> Column:
     """Rates of at least ``least`` that bring expected tokens per domain to ``targets``.
 
     ``growth`` is the size of the mixed corpus over that of the input.  By
-    default it is 1, or with a positive ``least`` the smallest that lets every
-    document stay.  Steps are scaled by the domains' second moments, so without
-    cut-offs the first one arrives.
+    default it is 1, or with a positive ``least`` it rises from the smallest that
+    pure documents would need until the targets are reached.  Of all such rates
+    these change documents least.  Warns when a share of the mixed tokens stays
+    more than ``TOLERANCE`` from its target.
     """
     d = len(targets)
     share = [F.col("membership")[k] for k in range(d)]
     tokens = F.col("n_words").cast("double")
-    moments = memberships.agg(*(F.sum(tokens * a).alias(f"t{i}") for i, a in enumerate(share)), *(F.sum(tokens * a * b).alias(f"m{i}_{j}") for i, a in enumerate(share) for j, b in enumerate(share))).first()
-    now = np.array([moments[f"t{i}"] or 0.0 for i in range(d)])
-    total = now.sum()
-    if total == 0:
-        return rate_of([], least, d)
-    scale = np.array([[moments[f"m{i}_{j}"] or 0.0 for j in range(d)] for i in range(d)])
-    inverse = np.linalg.pinv(scale / total, rcond=1e-6)
+    start = max(1.0, least)
     wanted = np.array(targets) / sum(targets)
+
+    def free(slopes: np.ndarray) -> Column:
+        return sum((a * float(s) for a, s in zip(share, slopes, strict=True)), F.lit(start))
+
+    def measure(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Objective without its target term, tokens per domain and second moments."""
+        rate = free(slopes)
+        kept = F.greatest(F.lit(float(least)), rate)
+        moving = F.when(rate >= least, tokens).otherwise(0.0)
+        sums = [F.sum(tokens * (kept * rate - kept * kept / 2)), *(F.sum(tokens * kept * a) for a in share), *(F.sum(moving * a * b) for a in share for b in share)]
+        found = np.array([x or 0.0 for x in memberships.select(*sums).first()])
+        return found[0], found[1 : d + 1], found[d + 1 :].reshape(d, d)
+
+    slopes = np.zeros(d)
+    value, reached, moments = measure(slopes)
+    total = reached.sum() / start
+    if total == 0:
+        return F.lit(start)
+    ridge = moments * 1e-6 + np.eye(d) * total * 1e-9
+    growths = [growth]
     if growth is None:
-        growth = max(1.0, float(np.max(least * now / total / np.maximum(wanted, 1e-12))))
-    steps: list[list[float]] = []
-    for _ in range(MAX_STEPS):
-        rate = rate_of(steps, least, d)
-        reached = memberships.select(*(F.sum(tokens * rate * a) for a in share)).first()
-        gap = np.array([x or 0.0 for x in reached]) / total - growth * wanted
-        if np.abs(gap).max() < TOLERANCE:
-            break
-        steps.append([float(x) for x in inverse @ gap])
-    return rate_of(steps, least, d)
+        smallest = max(1.0, float(np.max(least * reached / start / total / np.maximum(wanted, 1e-12))))
+        growths = [smallest * more for more in ((1.0, 1.02, 1.05, 1.1, 1.2, 1.5, 2.0) if least > 0 else (1.0,))]
+    for size in growths:
+        aim = size * total * wanted
+        for _ in range(MAX_STEPS):
+            gap = reached - aim
+            if np.abs(gap).max() < TOLERANCE * size * total:
+                return F.greatest(F.lit(float(least)), free(slopes))
+            step, length = np.linalg.solve(moments + ridge, gap), 1.0
+            # A full step may overshoot where rates are cut off: shorten it until it gains.
+            while length > 1e-3:
+                tried = measure(slopes - length * step)
+                if tried[0] - aim @ (slopes - length * step) <= value - aim @ slopes - 1e-4 * length * (gap @ step):
+                    break
+                length /= 2
+            else:
+                break
+            slopes = slopes - length * step
+            value, reached, moments = tried
+    off = np.abs(reached / reached.sum() - wanted).max()
+    if off > TOLERANCE:
+        warnings.warn(f"the mixed corpus misses a target share of tokens by {off:.6f}", stacklevel=2)
+    return F.greatest(F.lit(float(least)), free(slopes))
 
 
 def _fit(docs: DataFrame, weights: dict[str, float], domain_col: str, least: float) -> tuple[PipelineModel, list[str], DataFrame, Column]:
