@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,7 +103,8 @@ def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)), values)
 
 
-def _scan(found: DataFrame, known: WindowSet) -> DataFrame:
+def _scan(found: DataFrame, known: WindowSet, with_text: bool) -> DataFrame:
+    """Adds to ``items`` and ``spans`` what the known windows hit; the text comes back only if asked for."""
     shared = found.sparkSession.sparkContext.broadcast(known)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +122,8 @@ def _scan(found: DataFrame, known: WindowSet) -> DataFrame:
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + size, -1)
                     pairs.append(np.unique(np.stack([owner[starts], windows]), axis=1))
-                text, window = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-                named = sorted({(t, i) for t, w in zip(text.tolist(), window.tolist(), strict=True) for i in shared.value.items[shared.value.first[w] : shared.value.first[w + 1]] if i is not None})
+                owners, window = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
+                named = sorted({(t, i) for t, w in zip(owners.tolist(), window.tolist(), strict=True) for i in shared.value.items[shared.value.first[w] : shared.value.first[w + 1]] if i is not None})
                 items = _lists(pa.array([i for _, i in named], pa.string()), np.array([t for t, _ in named], dtype=np.int64), len(texts))
                 hit = np.cumsum(change[:-1]) > 0
                 new = np.r_[True, owner[1:] != owner[:-1]][: len(owner)]
@@ -130,15 +132,16 @@ def _scan(found: DataFrame, known: WindowSet) -> DataFrame:
                 inside = [pa.array((x - first[owner[begins]]).astype(np.int32)) for x in (begins, ends)]
                 spans = _lists(pa.StructArray.from_arrays(inside, fields=list(_SPAN)), owner[begins], len(texts))
                 counts = pa.array(np.bincount(owner, minlength=len(texts)))
-                yield pa.RecordBatch.from_arrays([rows["row"], rows["text"], counts, rows["items"], items, spans], ["row", "text", "n_words", "items", "more", "spans"])
+                text = rows["text"] if with_text else pa.nulls(len(rows), pa.string())
+                yield pa.RecordBatch.from_arrays([rows["row"], text, counts, rows["items"], items, spans], ["row", "text", "n_words", "items", "more", "spans"])
 
     kind = found.schema["row"].dataType.simpleString()
     scanned = found.mapInArrow(scan, f"row {kind}, text string, n_words long, items array<string>, more array<string>, spans array<struct<start:int,end:int>>")
     return scanned.withColumn("items", F.array_union("items", "more")).drop("more")
 
 
-def _search(row: Column, docs: DataFrame, items: DataFrame, words: int, text_col: str) -> DataFrame:
-    """``row``, ``text``, ``n_words``, ``items`` and ``spans`` of every document."""
+def _search(row: Column, docs: DataFrame, items: DataFrame, words: int, text_col: str, with_text: bool = False) -> DataFrame:
+    """``row``, ``text`` (null unless asked for), ``n_words``, ``items`` and ``spans`` of every document."""
     spark = docs.sparkSession
     ship_package(spark)
     place = fresh_dir(spark, "test-windows")
@@ -150,7 +153,7 @@ def _search(row: Column, docs: DataFrame, items: DataFrame, words: int, text_col
     found = docs.select(row.alias("row"), F.col(text_col).alias("text")).select("*", F.lit(0).cast("long").alias("n_words"), none["items"].alias("items"), none["spans"].alias("spans"))
     for part in range(parts):
         own = windows.where(F.pmod(F.xxhash64("gram", "item"), F.lit(parts)) == part).select("gram", "item").toPandas()
-        found = _scan(found, WindowSet(own["gram"].tolist(), own["item"].tolist()))
+        found = _scan(found, WindowSet(own["gram"].tolist(), own["item"].tolist()), with_text or part < parts - 1)
         if part < parts - 1:
             found.write.parquet(f"{place}/after-{part}")
             found = spark.read.parquet(f"{place}/after-{part}")
@@ -185,9 +188,7 @@ def without_words(text: str, spans: Iterable[tuple[int, int]]) -> str:
 def remove_test_passages(docs: DataFrame, items: DataFrame, whole_documents: bool = False, words: int = WORDS, text_col: str = "text") -> DataFrame:
     """The documents, columns unchanged, without the words that test items share
     with them, or with ``whole_documents`` without each document that has any."""
-    import pandas as pd
-
-    found = _search(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), docs, items, words, text_col)
+    found = _search(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), docs, items, words, text_col, with_text=not whole_documents)
     if whole_documents:
         return found.where(F.size("spans") == 0).select("row.*")
 

@@ -30,9 +30,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), owner.filter(real).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def portions(rows: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows and their texts in slices of about ``BYTES_AT_A_TIME``."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_A_TIME
+def portions(rows: pa.RecordBatch, texts: pa.Array, most: int = BYTES_AT_A_TIME) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows and their texts in slices of about ``most`` bytes."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
