@@ -19,12 +19,13 @@ output folder and otherwise write under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import NUMBER_PATTERN, is_number_text, parse_grouped_number
-from tilth.operators.aggregate import group_sum_count, sql_over_view
+from tilth.operators.aggregate import group_sum_count, merge_sum_count, sql_over_view
 from tilth.operators.clean import BAD_NUMBER, SHORT, drop_malformed, parse_staff_lines, rejected_rows, split_fields
+from tilth.operators.ordered import group_medians
 from tilth.session import fresh_dir, read_table
 from tilth.sources.json_array import WORKER_RECORD_FIELDS, corrupt_json_files, records_from_json_text
 from tilth.sources.text import scan_text_lines
@@ -96,6 +97,93 @@ def salary_state_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_salary_state(lines: DataFrame, state_dir: str) -> None:
+    """Put the (total, n) state of every export file in ``lines`` into a stored table.
+
+    The table has a partition per file.  A file that is delivered again, changed or
+    not, replaces its own partition only; a file without any valid line gets an
+    empty state, so that nothing of its earlier delivery remains.  ``lines`` must
+    hold whole files.
+    """
+    parsed = parse_staff_lines(lines, keep=("source", "loaded_at"))
+    good = F.col("reason").isNull()
+    state = parsed.groupBy("source", F.when(good, F.col("gender")).alias("gender")).agg(
+        F.sum(F.when(good, F.col("salary"))).alias("total"), F.count(F.when(good, 1)).alias("n"), F.max("loaded_at").alias("loaded_at")
+    )
+    # All rows of a file go to one task, which writes one small file for it.
+    state.repartition("source").write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("source").parquet(state_dir)
+
+
+def stored_salary_means(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(total, n) and mean per gender over all files of a stored state."""
+    states = spark.read.schema("gender string, total double, n bigint, loaded_at timestamp, source string").parquet(state_dir)
+    return merge_sum_count(states.where("n > 0"), "gender").select("gender", "total", "n", "mean")
+
+
+def salary_state_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Take the delivered worker lines into the stored state and return its means."""
+    place = state_dir or fresh_dir(spark, "salary-state")
+    store_salary_state(read_table(spark, data_dir, "staff_lines"), place)
+    return stored_salary_means(spark, place)
+
+
+def salary_gap_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median salary of ``Male`` and ``Female`` lines per department, and how far
+    the second lies below the first, in percent of the first."""
+    good = valid_lines(read_table(spark, data_dir, "staff_lines"))
+    medians = group_medians(good.where(F.col("gender").isin("Male", "Female")), ["department", "gender"], "salary")
+    of = lambda gender, col: F.max(F.when(F.col("gender") == gender, F.col(col)))
+    both = medians.groupBy("department").agg(
+        F.coalesce(of("Male", "n"), F.lit(0)).alias("male_lines"),
+        F.coalesce(of("Female", "n"), F.lit(0)).alias("female_lines"),
+        of("Male", "median").alias("male_median"),
+        of("Female", "median").alias("female_median"),
+    )
+    gap = 100 * (F.col("male_median") - F.col("female_median")) / F.nullif("male_median", F.lit(0.0))
+    return both.withColumn("gap_percent", gap)
+
+
+def staff_current_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's last known salary, and the one before it last changed.
+
+    Lines are ordered by the month in their file's name, then by landing time and
+    line id, so a file that lands late does not replace newer salaries.
+    """
+    parsed = drop_malformed(parse_staff_lines(read_table(spark, data_dir, "staff_lines"), keep=("line_id", "source", "loaded_at")))
+    period = F.nullif(F.regexp_extract("source", r"export_([0-9]{4}_[0-9]{2})", 1), F.lit(""))
+    worker = ["name", "department"]
+    place = F.struct(F.replace(period, F.lit("_"), F.lit("-")).alias("period"), "loaded_at", "line_id", "gender")
+    # One row per salary of a worker first: repeated lines never meet in one task.
+    salaries = parsed.groupBy(*worker, "salary").agg(F.max(place).alias("last"), F.count(F.lit(1)).alias("lines"))
+    newest = Window.partitionBy(*worker).orderBy(F.desc("last"))
+    latest = salaries.withColumn("at", F.row_number().over(newest)).where(F.col("at") <= 2)
+    now = lambda col: F.max(F.when(F.col("at") == 1, F.col(col)))
+    current = latest.groupBy(*worker).agg(
+        now("last").alias("last"), now("salary").alias("salary"), F.max(F.when(F.col("at") == 2, F.col("salary"))).alias("previous_salary")
+    )
+    counted = salaries.groupBy(*worker).agg(F.sum("lines").alias("lines"))
+    return current.join(counted, worker).select(*worker, "last.gender", "salary", "last.period", "previous_salary", "lines")
+
+
+def staff_text_json_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the text and the JSON exports agree on each worker's distinct salaries."""
+    worker = ["name", "department", "gender"]
+    lines = valid_lines(read_table(spark, data_dir, "staff_lines")).select(*worker, "salary", F.lit(True).alias("text"))
+    number = parse_grouped_number("Salary", "double")
+    records = json_records(read_table(spark, data_dir, "staff_files")).where(number.isNotNull())
+    named = [F.coalesce(F.col(c.capitalize()), F.lit("")).alias(c) for c in worker]
+    found = lines.unionByName(records.select(*named, number.alias("salary"), F.lit(False).alias("text")))
+    sides = found.groupBy(*worker, "salary").agg(F.bool_or("text").alias("in_text"), F.bool_or(~F.col("text")).alias("in_json"))
+    compared = sides.groupBy(*worker).agg(
+        F.count_if(F.col("in_text") & F.col("in_json")).alias("in_both"),
+        F.count_if(~F.col("in_json")).alias("only_text"),
+        F.count_if(~F.col("in_text")).alias("only_json"),
+    )
+    both, text, json = F.col("in_both"), F.col("only_text"), F.col("only_json")
+    status = F.when(both + json == 0, "text_only").when(both + text == 0, "json_only").when(text + json == 0, "same").otherwise("differs")
+    return compared.withColumn("status", status)
+
+
 def salary_mean_by_gender(lines: DataFrame) -> DataFrame:
     """Plain mean salary per gender text over valid lines."""
     return valid_lines(lines).groupBy("gender").agg(F.avg("salary").alias("average_salary"))
@@ -335,3 +423,40 @@ SALARY_STATE_BY_FILE_SQL = _PARSED_LINES_CTE + """
 SELECT source, gender, sum(salary) AS total, count(*) AS n, max(loaded_at) AS loaded_at
 FROM lines WHERE reason IS NULL GROUP BY source, gender
 """
+
+SALARY_GAP_BY_DEPARTMENT_SQL = _PARSED_LINES_CTE + """
+SELECT department, count(*) FILTER (WHERE gender = 'Male') AS male_lines, count(*) FILTER (WHERE gender = 'Female') AS female_lines,
+       median(salary) FILTER (WHERE gender = 'Male') AS male_median, median(salary) FILTER (WHERE gender = 'Female') AS female_median,
+       100 * (male_median - female_median) / nullif(male_median, 0) AS gap_percent
+FROM lines WHERE reason IS NULL AND gender IN ('Male', 'Female') GROUP BY department
+"""
+
+STAFF_CURRENT_SALARIES_SQL = _PARSED_LINES_CTE + """
+, placed AS (
+  SELECT *, replace(nullif(regexp_extract(source, 'export_([0-9]{4}_[0-9]{2})', 1), ''), '_', '-') AS period
+  FROM lines WHERE reason IS NULL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY name, department ORDER BY period DESC NULLS LAST, loaded_at DESC, line_id DESC) AS back
+  FROM placed
+), last_lines AS (SELECT * FROM numbered WHERE back = 1)
+SELECT l.name, l.department, l.gender, l.salary, l.period,
+       arg_min(n.salary, n.back) FILTER (WHERE n.salary <> l.salary) AS previous_salary, count(*) AS lines
+FROM last_lines l JOIN numbered n ON n.name = l.name AND n.department = l.department
+GROUP BY l.name, l.department, l.gender, l.salary, l.period
+"""
+
+STAFF_TEXT_JSON_RECONCILIATION_SQL = _PARSED_LINES_CTE + _JSON_RECORDS_CTE.replace("WITH files", ", files", 1) + f"""
+, from_text AS (SELECT DISTINCT name, department, gender, salary FROM lines WHERE reason IS NULL),
+from_json AS (
+  SELECT DISTINCT coalesce(Name, '') AS name, coalesce(Department, '') AS department, coalesce(Gender, '') AS gender,
+         CAST(trim(replace(Salary, ',', '')) AS DOUBLE) AS salary
+  FROM worker_records WHERE regexp_matches(replace(Salary, ',', ''), '{_NUM}')
+), merged AS (
+  SELECT name, department, gender, salary, max(t) AS t, max(j) AS j
+  FROM (SELECT *, 1 AS t, 0 AS j FROM from_text UNION ALL SELECT *, 0, 1 FROM from_json) GROUP BY ALL
+)
+SELECT name, department, gender, count(*) FILTER (WHERE t + j = 2) AS in_both, count(*) FILTER (WHERE j = 0) AS only_text,
+       count(*) FILTER (WHERE t = 0) AS only_json,
+       CASE WHEN max(j) = 0 THEN 'text_only' WHEN max(t) = 0 THEN 'json_only' WHEN min(t + j) = 2 THEN 'same' ELSE 'differs' END AS status
+FROM merged GROUP BY name, department, gender
+"""
