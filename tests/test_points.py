@@ -153,3 +153,32 @@ def test_kmeans_runs_until_no_point_moves(spark):
     assert np.bincount(own).tolist() == centres.sizes
     with pytest.raises(RuntimeError, match="still change"):
         fit_kmeans(df, k=3, max_iter=1, refine_iter=1)
+
+
+def test_closing_summary_matches_sql(spark, sf_dir, capsys):
+    assert_same_rows(points.closing_summary(spark, sf_dir), sf_dir, points.CLUSTER_SUMMARY_SQL)
+    assert "cluster 2 of 2" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_cost_never_rises_with_more_clusters(spark, request, tables):
+    place = request.getfixturevalue(tables)
+    table = sorted(points.point_cluster_count(spark, place).collect(), key=lambda r: r.k)
+    xy = np.array([(r.x, r.y) for r in points.valid_points(spark, place).collect()])
+    two = sorted((r.center_x, r.center_y) for r in points.fit_kmeans_job(spark, place).collect())
+    assert np.allclose(table[0].centers, two) and [r.k for r in table] == [2, 3, 4, 5, 6]
+    squares = ((xy[:, None] - xy) ** 2).sum(2)
+    for r in table:
+        assert r.centers == sorted(r.centers) and len(r.centers) == r.k
+        distance = ((xy[:, None] - np.array(r.centers)) ** 2).sum(2)
+        own = distance.argmin(1)
+        assert r.cost == pytest.approx(distance.min(1).sum())
+        scores = []
+        for i in range(len(xy)):
+            mates = own == own[i]
+            a = squares[i][mates].sum() / max(1, mates.sum() - 1)
+            b = min(squares[i][own == c].mean() for c in set(own) - {own[i]})
+            scores.append((b - a) / max(a, b) if mates.sum() > 1 else 0.0)
+        assert r.silhouette == pytest.approx(np.mean(scores), rel=1e-6)
+    assert all(a.cost >= b.cost for a, b in zip(table, table[1:]))
+    assert [r.k for r in table if r.best] == [2]

@@ -64,3 +64,25 @@ def test_numbers_keep_their_text_and_trailing_text_is_corrupt(spark):
     found = records_from_json_text(files, "file_id", "content", ["Name", "Salary"]).orderBy("position").collect()
     assert [(r.Name, r.Salary) for r in found] == [("A", "12.50"), ('"Salary": 7, x', "1e5")]
     assert sorted(r.file_id for r in corrupt_json_files(files, "file_id", "content", fields=["Name", "Salary"]).collect()) == [2, 3]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '[{"Name": "A"}][{"Name": "B"}]',
+        '[{"Name": "A"}] junk]',
+        "[{'Name': 'A'}]",
+        '[{"Name": "A"}], "b": [1]',
+        '[{"Name": "A"}], [{"Name": "B"}]',
+        '[{"Name": "A"}]], [[{"Name": "B"}]',
+        '[{"Name": "A"}]}, {"b": [1]',
+        "[1, 2]",
+        None,
+        "",
+    ],
+)
+def test_text_that_is_no_single_array_gives_no_records(spark, text):
+    """Made-up files with something besides one array of objects."""
+    files = spark.createDataFrame([(1, text), (2, '[{"Name": "ok"}]')], "file_id long, content string")
+    assert [r.Name for r in records_from_json_text(files, "file_id", "content", ("Name",)).collect()] == ["ok"]
+    assert [r.file_id for r in corrupt_json_files(files, "file_id", "content").collect()] == [1]

@@ -86,11 +86,19 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 
 
 def preview_unique(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The rows of the ``n`` smallest keys, repeated identical rows once.
+    """The rows of the ``n`` smallest keys, repeated identical rows once; rows without
+    a key are left out.
 
-    Only the key column is shuffled (deduplicated map-side) to find the
-    ``n`` keys; those few keys are broadcast back to select their rows, so the
-    full rows never cross the network.
+    The keys are found in steps, each taking up to ``n`` of the smallest rows above the
+    last key found.  So every task sends ``n`` keys per step, however many distinct or
+    repeated ones it holds, and the full rows never cross the network.
     """
-    keys = df.select(key).distinct().orderBy(key).limit(n)
-    return df.join(F.broadcast(keys), key, "left_semi").distinct().orderBy(key)
+    found: list = []
+    rest = df.where(F.col(key).isNotNull()).select(key)
+    while len(found) < n:
+        above = rest.where(F.col(key) > F.lit(found[-1])) if found else rest
+        more = [r[0] for r in above.orderBy(key).limit(n).collect()]
+        if not more:
+            break
+        found += sorted(set(more))[: n - len(found)]
+    return df.where(F.col(key).isin(found)).distinct().orderBy(key)

@@ -6,7 +6,8 @@ model-sized gradients travel to the driver, never example rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -16,8 +17,8 @@ from pyspark.ml.classification import (
     OneVsRest,
     OneVsRestModel,
 )
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -49,8 +50,8 @@ class LinearSvmModel:
         )
         return spark.createDataFrame(rows, schema)
 
-    def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
-        """Append the predicted class id (double) from the largest margin.
+    def scores(self) -> Column:
+        """The margin of each class, as an array in order of the class ids.
 
         The margins are native expressions over the array features, so scoring
         stays inside code-generated stages.
@@ -62,8 +63,15 @@ class LinearSvmModel:
             for j, wj in enumerate(w):
                 margin = margin + F.lit(wj) * F.col(self.features)[j]
             margins.append(margin)
-        arr = F.array(*margins)
-        return df.withColumn(prediction, (F.array_position(arr, F.array_max(arr)) - 1).cast("double"))
+        return F.array(*margins)
+
+    def predicted(self) -> Column:
+        """The class id (double) with the largest margin."""
+        return (F.array_position(self.scores(), F.array_max(self.scores())) - 1).cast("double")
+
+    def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
+        """Append the predicted class id."""
+        return df.withColumn(prediction, self.predicted())
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
@@ -86,6 +94,31 @@ def fit_linear_svm(
     return LinearSvmModel(ovr.fit(data), features)
 
 
+def cross_validate(
+    train: DataFrame,
+    fold_col: str,
+    fits: Mapping[Hashable, Callable[[DataFrame], LinearSvmModel]],
+    label: str = "label",
+    parallelism: int = 4,
+) -> dict[Hashable, tuple[int, int]]:
+    """For each way of fitting: how many rows were scored, and how many rightly.
+
+    Every row is scored once for each of them, by the model fitted on the other
+    folds.  ``train`` should be cached: every fit passes over it many times, and all
+    models score it together in one more pass.
+    """
+    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
+    tasks = [(name, fold) for name in fits for fold in folds]
+    with ThreadPoolExecutor(parallelism) as pool:
+        models = dict(zip(tasks, pool.map(lambda t: fits[t[0]](train.where(F.col(fold_col) != t[1])), tasks)))
+    right = []
+    for name in fits:
+        own = F.coalesce(*[F.when(F.col(fold_col) == fold, models[name, fold].predicted()) for fold in folds])
+        right.append(F.count_if(own == F.col(label)))
+    rows, *counts = train.agg(F.count(F.lit(1)), *right).first()
+    return {name: (rows, n) for name, n in zip(fits, counts)}
+
+
 @dataclass
 class PerceptronModel:
     """Sigmoid perceptron with a softmax output layer."""
@@ -106,10 +139,12 @@ class PerceptronModel:
         )
         return spark.createDataFrame([(self.layers, [float(x) for x in self.model.weights.toArray()])], schema)
 
-    def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
-        cols = df.columns
-        scored = self.model.setFeaturesCol("__vec").setPredictionCol("__pred").transform(with_vector(df, self.features, "__vec"))
-        return scored.select(*cols, F.col("__pred").alias(prediction))
+    def transform(self, df: DataFrame, prediction: str = "prediction", probabilities: str | None = None) -> DataFrame:
+        """Append the predicted class id, and on request the probability of each
+        class as an array in order of the class ids."""
+        named = self.model.setFeaturesCol("__vec").setPredictionCol("__pred").setProbabilityCol("__prob")
+        more = [vector_to_array("__prob").alias(probabilities)] if probabilities else []
+        return named.transform(with_vector(df, self.features, "__vec")).select(*df.columns, F.col("__pred").alias(prediction), *more)
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)

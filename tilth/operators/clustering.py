@@ -144,6 +144,39 @@ def silhouette(assigned: DataFrame, names: Sequence[str] = ("x", "y"), cluster:
     return assigned.agg(F.avg(score).alias("silhouette"))
 
 
+def squared_distance(names: Sequence[str], coords: list[list[float]]) -> Column:
+    """Squared Euclidean distance to the nearest of the centres."""
+    to = [sum((F.col(n) - F.lit(float(v))) * (F.col(n) - F.lit(float(v))) for n, v in zip(names, c)) for c in coords]
+    return F.least(*to) if len(to) > 1 else to[0]
+
+
+def nested_kmeans(points: DataFrame, start: Centres, most: int, steps: int = 12) -> list[Centres]:
+    """Centres for every number of clusters from that of ``start`` up to ``most``.
+
+    Each fit begins with the centres of the one before and the point farthest from
+    them, and moves on until no point changes its cluster or ``steps`` are done.
+    Neither can raise the summed squared distance, so more clusters never cost more.
+    Centres are in ascending order.
+    """
+    names, found = start.names, [start]
+    while len(found[-1].coords) < most:
+        coords = found[-1].coords
+        distance = squared_distance(names, coords).alias("d")
+        far = points.agg(F.max(F.struct(distance, *names)).alias("far")).first()["far"]
+        coords, before = [*coords, [float(far[n]) for n in names]], None
+        for _ in range(steps):
+            means, sizes, stable = _lloyd_step(points, names, coords, before)
+            before, coords = coords, means
+            if stable:
+                break
+        order = sorted(range(len(coords)), key=lambda i: tuple(coords[i]))
+        found.append(Centres([coords[i] for i in order], [sizes[i] for i in order], names))
+    return found
+
+
+    return assigned.agg(F.avg(score).alias("silhouette"))
+
+
 def cluster_summary(assigned: DataFrame, centres: Centres, names: Sequence[str] = ("x", "y"), cluster: str = "prediction") -> DataFrame:
     """One row per cluster: id, centre, member count, k and the silhouette of
     the whole assignment."""

@@ -16,15 +16,18 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tilth.functions.hashing import seeded_hash, seeded_uniform
 from tilth.session import materialize
 
-# A class table of up to this many rows is sent to every task; a larger one
-# meets the rows in a shuffled join, whose hot keys adaptive execution splits.
-SMALL_TABLE_ROWS = 100_000
+# Tables of up to this many classes become part of the plan, which lets Spark send
+# them to every task.  Larger ones are numbered across tasks and meet the rows in a
+# shuffled join, whose hot keys adaptive execution splits.
+FEW_CLASSES = 10_000
 
 
 def number_in_order(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
@@ -38,15 +41,25 @@ def number_in_order(df: DataFrame, order: Sequence[Column], out: str) -> DataFra
     # The id holds the part in its upper bits and the place within it in the lower 33.
     part, place = F.shiftright("__at", 33), F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
-    before = accumulate((n for _, n in sizes), initial=0)
-    starts = F.create_map(*[F.lit(v) for (p, _), start in zip(sizes, before) for v in (p, start)]) if sizes else F.create_map(F.lit(0), F.lit(0))
-    return placed.withColumn(out, F.element_at(starts, part) + place).drop("__at")
+    starts = [(p, start) for (p, _), start in zip(sizes, accumulate((n for _, n in sizes), initial=0))]
+    before = df.sparkSession.createDataFrame(starts, "__part long, __start long")
+    joined = placed.withColumn("__part", part).join(F.broadcast(before), "__part")
+    return joined.select(*df.columns, (F.col("__start") + place).alias(out))
 
 
-def _small_or_shuffled(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast when its counted size allows it."""
-    small = table.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
-    return F.broadcast(table) if small else table
+def _few_rows(table: DataFrame) -> pa.Table | None:
+    """The rows of a table of classes in its order, unless there are many."""
+    rows = table.limit(FEW_CLASSES + 1).toArrow()
+    return rows if len(rows) <= FEW_CLASSES else None
+
+
+def _number_classes(table: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """:func:`number_in_order`, in a single job when there are few classes."""
+    rows = _few_rows(table.orderBy(*order))
+    if rows is None:
+        return number_in_order(table, order, out)
+    schema = StructType([*table.schema.fields, StructField(out, LongType(), False)])
+    return table.sparkSession.createDataFrame(rows.append_column(out, pa.array(range(len(rows)), pa.int64())), schema)
 
 
 def index_labels(df: DataFrame, col: str, order: str = "frequencyDesc", out: str = "label") -> DataFrame:
@@ -60,14 +73,14 @@ def index_labels(df: DataFrame, col: str, order: str = "frequencyDesc", out: str
     if order not in orders:
         raise ValueError(f"unknown order {order}")
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    return number_in_order(counts, orders[order], out).withColumn(out, F.col(out).cast("int"))
+    return _number_classes(counts, orders[order], out).withColumn(out, F.col(out).cast("int"))
 
 
 def apply_index(df: DataFrame, index: DataFrame, col: str, out: str = "label", dtype: str = "double") -> DataFrame:
     """Attach the id of ``col`` from an index table; values missing from
     the index make the job fail, as an indexer with ``handleInvalid=error``."""
     ids = index.select(F.col(col).alias("__key"), F.col(out).cast(dtype).alias(out))
-    joined = df.join(_small_or_shuffled(ids), df[col] == F.col("__key"), "left")
+    joined = df.join(ids, df[col] == F.col("__key"), "left")
     checked = F.when(F.col(out).isNull(), F.raise_error(F.concat(F.lit("value not in index: "), F.col(col).cast("string"))))
     return joined.withColumn(out, F.coalesce(F.col(out), checked.cast(dtype))).drop("__key")
 
@@ -148,7 +161,7 @@ def stratified_quotas(counts: DataFrame, label_col: str, test_size: float = 0.2,
     whole = F.lit(max(total, 1)).cast("decimal(19,0)")
     rest = share % whole
     shares = counts.withColumns({"__rest": rest, out: ((share - rest) / whole).cast("long")})
-    ranked = number_in_order(shares, [F.desc("__rest"), F.asc_nulls_last(label_col)], "__place")
+    ranked = _number_classes(shares, [F.desc("__rest"), F.asc_nulls_last(label_col)], "__place")
     left = n_test - (ranked.agg(F.sum(out)).first()[0] or 0)
     return ranked.select(label_col, (F.col(out) + (F.col("__place") < left).cast("long")).alias(out))
 
@@ -161,10 +174,12 @@ def stratified_split(
     Rows are ranked inside each class by a seeded hash and the first ``quota``
     of each class go to test.
     """
-    counts = materialize(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")))
+    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
+    few = _few_rows(counts)
+    counts = materialize(counts) if few is None else df.sparkSession.createDataFrame(few, counts.schema)
     quotas = stratified_quotas(counts, label_col, test_size, out="__quota")
     ranked = rank_within_groups(df, [label_col], seeded_hash(id_col, seed), id_col, rank="__rank")
-    with_quota = _join_null_safe(ranked, _small_or_shuffled(quotas), [label_col])
+    with_quota = _join_null_safe(ranked, quotas, [label_col])
     part = F.when(F.col("__rank") <= F.col("__quota"), F.lit("test")).otherwise(F.lit("train"))
     return with_quota.withColumn(out, part).drop("__rank", "__quota")
 

@@ -9,11 +9,14 @@ flower has all four measurements and a species.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.hashing import seeded_uniform
 from tilth.operators.aggregate import distinct_count, preview_unique
-from tilth.operators.classifiers import fit_linear_svm, fit_mlp
+from tilth.operators.classifiers import cross_validate, fit_linear_svm, fit_mlp
 from tilth.operators.dense import FLOWER_NET_SIZES, dense_logits_sql, formula_weights, parameter_count, score_dense
 from tilth.operators.features import (
     apply_index,
@@ -24,6 +27,7 @@ from tilth.operators.features import (
     stratified_split,
 )
 from tilth.operators.metrics import correct_flag, cross_entropy
+from tilth.operators.ordered import roc_points
 from tilth.session import fresh_dir, materialize, read_table, sized_for_iterations
 from tilth.sources.csv import scan_csv_texts, sink_predictions
 
@@ -168,6 +172,8 @@ def _fit_both(train: DataFrame, classes: int):
 # Approximate in-memory size of one training row: four doubles, a label and
 # row overhead.
 TRAIN_ROW_BYTES = 96
+# Regularisations that the tuning chooses from.
+REGULARISATIONS = (0.01, 0.1, 1.0)
 
 
 def _train_part(data: DataFrame) -> DataFrame:
@@ -287,6 +293,68 @@ def flower_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flower_svm_tuning(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Choose the SVM's regularisation by cross-validation over four parts of the
+    training rows, then fit it on all of them, save the model and test it on the
+    held-out rows, which take no part in the choice."""
+    data, _ = prepared_flowers(spark, data_dir)
+    u = seeded_uniform("sample_id", SEED)
+    fold = sum((u >= edge).cast("int") for edge in (0.2, 0.4, 0.6))
+    train = sized_for_iterations(data.where(F.col("part") == "train").select("features", "label", fold.alias("fold")), TRAIN_ROW_BYTES)
+    try:
+        fits = {reg: partial(fit_linear_svm, max_iter=10, reg=reg) for reg in REGULARISATIONS}
+        found = cross_validate(train, "fold", fits)
+        best = max(REGULARISATIONS, key=lambda reg: (found[reg][1], -reg))
+        model = fits[best](train)
+    finally:
+        train.unpersist()
+    model.save(model_dir or fresh_dir(spark, "flower-tuned-svm"))
+    share = model.transform(data.where(F.col("part") == "test")).agg(F.avg(correct_flag())).first()[0]
+    rows = [(reg, n, right / n if n else None, reg == best, share if reg == best else None) for reg, (n, right) in found.items()]
+    return spark.createDataFrame(rows, "regularisation double, scored bigint, cv_accuracy double, best boolean, test_accuracy double")
+
+
+def flower_species_for_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable species of every flower that was measured but not labelled,
+    by the perceptron, whose held-out accuracy is printed."""
+    samples = _samples(spark, data_dir)
+    flowers = labelled_flowers(samples)
+    index = index_labels(flowers, "species")
+    data = random_split(feature_vectors(flowers, index), "sample_id", 0.2, SEED)
+    train = _train_part(data)
+    try:
+        model = _mlp(train, index.count())
+    finally:
+        train.unpersist()
+    share = model.transform(data.where(F.col("part") == "test")).agg(F.avg(correct_flag())).first()[0]
+    print(f"mlp held-out accuracy: {share:.4f}")
+    complete = F.greatest(*[F.col(c).isNull() for c in MEASUREMENTS]) == F.lit(False)
+    unnamed = unique_samples(samples.where(F.col("species").isNull() & complete), MEASUREMENTS)
+    scored = model.transform(unnamed.select("sample_id", assemble_features(MEASUREMENTS).alias("features")), probabilities="chances")
+    named = scored.join(index.select("species", F.col("label").cast("double").alias("prediction")), "prediction")
+    return named.select("sample_id", "species", F.array_max("chances").alias("probability"))
+
+
+def flower_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve and its area per species, for the SVM's margins and the perceptron's
+    probabilities on the held-out rows."""
+    flowers = labelled_flowers(_samples(spark, data_dir))
+    index = index_labels(flowers, "species")
+    data = random_split(feature_vectors(flowers, index), "sample_id", 0.2, SEED)
+    train = _train_part(data)
+    try:
+        svm, mlp = _fit_both(train, index.count())
+    finally:
+        train.unpersist()
+    test = data.where(F.col("part") == "test")
+    by_model = test.select("label", svm.scores().alias("scores"), F.lit("svm").alias("model")).unionByName(
+        mlp.transform(test, probabilities="scores").select("label", "scores", F.lit("mlp").alias("model"))
+    )
+    by_class = by_model.select("model", "label", F.posexplode("scores").alias("class", "score"))
+    named = by_class.join(index.select("species", F.col("label").alias("class")), "class")
+    return roc_points(named.select("model", "species", "score", (F.col("label") == F.col("class")).alias("positive")), ["model", "species"])
+
+
 # ---------------------------------------------------------------------------
 # Fixed-weight flower network
 # ---------------------------------------------------------------------------

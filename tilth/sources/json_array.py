@@ -19,14 +19,22 @@ def record_array_type(fields: Sequence[str]) -> ArrayType:
 
 
 def parse_json_array(content: Column, fields: Sequence[str]) -> Column:
-    """The parsed array, or NULL when the text is not a JSON array (a single
-    object, truncated or otherwise broken text, or text after the array)."""
+    """The parsed array, or NULL when the text is not a JSON array of objects (a
+    single object, truncated or otherwise broken text, or text after the array).
+
+    A parser stops after the first value, so the text is read as part of a larger one:
+    as the only element of an array, and as the only field of an object.  Text after
+    the array would break one or the other.
+    """
     names = "|".join(f"\\Q{f}\\E" for f in fields)
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
     # Quoted, a number keeps its text as written (12.50, 1e5).
     quoted = F.regexp_replace(content, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
-    whole = content.rlike(r"^\s*\[") & F.rtrim(F.regexp_replace(F.right(content, F.lit(64)), r"\s", " ")).endswith("]")
-    return F.when(whole, F.from_json(quoted, record_array_type(fields)))
+    alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    inner = StructType([StructField("a", record_array_type(fields)), StructField("broken", StringType())])
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(F.concat(F.lit('{"a":'), quoted, F.lit("}")), inner, strict)
+    return F.when(alone & parsed["broken"].isNull(), parsed["a"])
 
 
 def records_from_json_text(
