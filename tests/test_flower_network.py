@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tilth.operators import network_kernels as K
+from tilth.operators import networks
 from tilth.operators.networks import fit_sharded, shard_examples
 from tilth.plans import flower_network as N
 from tilth.sources.training_logs import epoch_rows, scan_training_logs
@@ -43,7 +44,7 @@ def test_sharded_job_learns_and_logs(spark, sf_dir, scratch):
     assert first[1].startswith("Final Test Loss: ") and first[3] == "Epoch\tLoss\tAccuracy"
 
 
-def test_shards_train_apart_and_are_averaged(spark):
+def test_shards_train_apart_and_are_averaged(spark, monkeypatch):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(203, 4))
     y = (x[:, 0] > 0).astype(int) + (x[:, 2] > 0.5).astype(int)
@@ -63,6 +64,9 @@ def test_shards_train_apart_and_are_averaged(spark):
             K.train_batch(cfg.layers, state, x[idx], y[idx], cfg.lr, np.random.default_rng([cfg.seed, 1, shard, b]))
         total = total + len(ids) * state.params
     assert np.allclose(fit_sharded(df, cfg).params, total / 203, atol=1e-12)
+    # The same when tasks take the averages.
+    monkeypatch.setattr(networks, "COLLECTED_VALUES", 0)
+    assert np.allclose(fit_sharded(df, cfg).params, total / 203, atol=1e-12)
 
 
 def test_job_and_resume(spark, sf_dir, small_dir, scratch):
