@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tilth.llm import exact_duplicates, near_duplicates
 from tilth.session import fresh_dir
@@ -108,3 +110,20 @@ def test_repeated_rows_leave_one(spark):
     kept = exact_duplicates.drop_duplicates(docs, index)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_similar_sets_give_few_links():
+    """200 similar sets that nothing ties yet need 199 links, however many pairs they form."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:k] + [f"new{i}"] + base[k + 1 :]) for i, k in ((i, rng.randrange(50, 60)) for i in range(200))]
+    owner, shingles = near_duplicates.shingle_sets(texts)
+    _, ids = near_duplicates.set_ids(owner, shingles, len(texts))
+    packed = [np.ascontiguousarray(shingles[owner == i]).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for i in range(len(texts))]
+    both = pa.table({"asks": [True] * 200 + [False] * 200, "set_id": np.r_[ids, ids], "group": np.r_[ids, ids], "shingles": packed * 2})
+    links = near_duplicates._block_links(both, near_duplicates.Threshold(60))
+    assert len(links) == 199
+    reached, left = {int(ids[0])}, links.tolist()
+    for _ in links:
+        reached |= {x for pair in left if set(pair) & reached for x in pair}
+    assert reached == set(ids.tolist())

@@ -34,11 +34,13 @@ BAND = 1.35
 #: leave out its parts of fewest n-grams, which tell least.
 SPARE = 1.5
 #: Up to so many ids (16 bytes each) are sent to every task instead of shuffling texts.
-SENT_IDS = 2_000_000
+SENT_IDS = 1_000_000
 #: Counters of how common shingles are, and rows they travel in.
 COUNTERS, ROWS_OF_COUNTERS = 1 << 18, 64
 #: Sets on each side of a block in which all are compared.
 BLOCK = 256
+#: Tasks over which the members of one pivot are spread.
+SALTS = 32
 #: Characters handled at a time.
 CHARS = 1_000_000
 
@@ -332,7 +334,10 @@ def in_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -> Data
     slices = members.groupBy("pivot").agg(
         F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"), F.count("*").alias("n")
     )
-    cut = members.join(slices.where("rows > 0 and n > 1"), "pivot")
+    # A pivot with many members meets them in several tasks.
+    salt = F.pmod(F.xxhash64("member"), F.lit(SALTS)).cast("int")
+    spread = slices.where("rows > 0 and n > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    cut = members.withColumn("salt", salt).join(spread, ["pivot", "salt"]).drop("salt")
     own = lambda n: F.pmod(F.xxhash64("member"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     down = cut.where("apart").withColumn("i", own("rows")).withColumn("j", every("columns")).withColumn("asks", F.lit(True))
@@ -353,10 +358,11 @@ def in_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -> Data
 
 
 def _block_links(block: pa.Table, threshold: Threshold) -> np.ndarray:
-    """One similar partner in each other group for every set that asks."""
-    asks, ids, groups = (block.column(c).to_numpy() for c in ("asks", "set_id", "group"))
+    """Links between groups with similar sets, as few as tie these groups together."""
+    asks, groups = (block.column(c).to_numpy() for c in ("asks", "group"))
     asks = asks.astype(bool)
-    if len(np.unique(groups)) < 2:
+    names, group = np.unique(groups, return_inverse=True)
+    if len(names) < 2:
         return np.zeros((0, 2), dtype=np.int64)
     data = block.column("shingles").to_pylist()
     sizes = np.array([len(x) // 6 for x in data])
@@ -366,16 +372,16 @@ def _block_links(block: pa.Table, threshold: Threshold) -> np.ndarray:
     elements = np.concatenate([numbers[first[i] : first[i] + sizes[i]] for i in met])
     starts = np.cumsum(sizes[met]) - sizes[met]
     inside = np.zeros(numbers.max() + 1, dtype=np.int64)
-    links = []
+    links, tied = [], np.arange(len(names))  # groups with the same number are tied already
     for i in np.flatnonzero(asks):
         own = numbers[first[i] : first[i] + sizes[i]]
         inside[own] = 1
         common = np.add.reduceat(inside[elements], starts)
         inside[own] = 0
-        similar = (100 * common >= threshold.percent * (sizes[i] + sizes[met] - common)) & (groups[met] != groups[i])
-        if similar.any():
-            partners = met[similar]
-            links += [(ids[i], ids[partners[k]]) for k in np.unique(groups[partners], return_index=True)[1]]
+        similar = (100 * common >= threshold.percent * (sizes[i] + sizes[met] - common)) & (tied[group[met]] != tied[group[i]])
+        for other in np.unique(tied[group[met[similar]]]):
+            links.append((names[group[i]], names[other]))
+            tied[tied == other] = tied[group[i]]
     return np.array(links, dtype=np.int64).reshape(-1, 2)
 
 
