@@ -31,17 +31,16 @@ def made_up_texts():
 def test_tokens_and_decoding_equal_the_library(codec, library):
     texts = made_up_texts()
     for text, found in zip(texts, codec.encode(texts), strict=True):
-        ids = [int(i) for _, joined, _ in found for i in joined.split()]
         expected = library.encode(text, add_special_tokens=False).ids
-        assert ids == expected, text
-        assert " ".join(t for n, _, t in found if n) == library.decode(expected, skip_special_tokens=False)
+        assert found.tolist() == expected, text
+        assert codec.decode(found) == library.decode(expected, skip_special_tokens=False)
 
 
 def test_forgetting_words_changes_nothing(codec, monkeypatch):
     texts = made_up_texts()
-    whole = list(codec.encode(texts))
+    whole = [x.tolist() for x in codec.encode(texts)]
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
-    assert [x for t in texts for x in codec.encode([t])] == whole
+    assert [x.tolist() for t in texts for x in codec.encode([t])] == whole
 
 
 def test_documents_round_trip(spark):

@@ -3,8 +3,8 @@
 Most words need no merge loop.  A greedy longest match proposes the tokens of
 every word that a task has not met before; one vectorised test over all
 adjacent token pairs tells which proposals the merge rules would really give;
-only the words that fail it are merged step by step.  Results are those of the
-merge rules in every case.
+only the words that fail it are merged step by step, all of them side by side.
+Results are those of the merge rules in every case.
 
 The test rests on the order of merges.  Two neighbouring tokens stay apart if,
 at every moment of their own build-up, no pair across their border comes
@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ from tilth.session import read_table, ship_package
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-#: Words and their tokens remembered per task; beyond it the memory starts anew.
+#: Words whose tokens a task remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 400_000
+#: Longest words that are merged side by side.
+SIDE_BY_SIDE = 64
 #: Rows handled at a time inside an Arrow batch.
 ROWS_AT_A_TIME = 250
 
@@ -40,11 +43,6 @@ NEVER = np.int64(1 << 40)
 ENCODED = "n_tokens long, token_ids array<int>"
 DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: Python counts these four separators as white space, Unicode does not.
-_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-
-
 def _byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -70,11 +68,12 @@ class BytePairCodec:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left, right = (np.array([self.ids[m[side]] for m in merges], dtype=np.int64) for side in (0, 1))
         made = np.array([self.ids[a + b] for a, b in merges], dtype=np.int64)
-        size = max(self.ids.values()) + 1
+        size = max(*self.ids.values(), *self.special.values()) + 1
         self.rank = np.full(size, -1, dtype=np.int64)
         self.left, self.right = np.arange(size), np.arange(size)
         order = np.arange(len(merges))
         self.rank[made], self.left[made], self.right[made] = order, left, right
+        self.made = made
         self.merge_rank = {(a, b): (r, m) for a, b, r, m in zip(left.tolist(), right.tolist(), order.tolist(), made.tolist(), strict=True)}
         keys = left << 32 | right
         by_key = np.argsort(keys)
@@ -83,8 +82,10 @@ class BytePairCodec:
         self.longest: dict[str, int] = {}
         for t in self.proposable:
             self.longest[t[:3]] = max(len(t), self.longest.get(t[:3], 3))
-        self.words: dict[str, list[int]] = {}
-        self.pieces: dict[str, tuple[int, str, str]] = {}
+        self.spelled_ids = np.array([str(i) for i in range(size)], dtype=object)
+        self.spelled_texts = np.array([self.texts.get(i, "") for i in range(size)], dtype=object)
+        # The first letters of a word, and its last one, as tokens.
+        self.letter_ids = np.array([[self.ids.get(chr(c) + end, -1) for c in range(0x200)] for end in ("", WORD_END)])
         self.forget()
 
     def _pair_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,35 +141,75 @@ class BytePairCodec:
             at = end
         return tokens
 
-    def merge(self, word: str) -> list[int]:
-        """Apply the merge rules one by one; ``word`` in byte letters."""
-        tokens = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + WORD_END]]
-        merges, never = self.merge_rank, (int(NEVER), -1)
-        ranks = [merges.get(p, never) for p in zip(tokens, tokens[1:])]
-        while ranks and (best := min(ranks)) is not never:
-            i = ranks.index(best)
-            tokens[i : i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = merges.get((tokens[i - 1], best[1]), never)
-            if i < len(ranks):
-                ranks[i] = merges.get((best[1], tokens[i + 1]), never)
-        return tokens
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word in byte letters: propose, test, and merge the rest."""
+    def merge(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Apply the merge rules step by step, to many words side by side.
+
+        ``words`` are in byte letters and have about the same length.  Each step does
+        the next merge of every word; words without one are given out, as their
+        places in the list and their tokens, one row each.
+        """
+        sizes = np.array([len(w) for w in words])
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        column = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        tokens = np.full((len(words), sizes.max()), -1, dtype=np.int64)
+        last = column == np.repeat(sizes, sizes) - 1
+        tokens[np.repeat(np.arange(len(words)), sizes), column] = self.letter_ids[last.astype(np.int8), letters]
+        ranks, place = self._pair_rank(tokens[:, :-1], tokens[:, 1:]), np.arange(len(words))
+        while len(place):
+            if not ranks.shape[1]:
+                yield place, tokens
+                return
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(place)), at]
+            more = best < NEVER
+            if not more.all():
+                yield place[~more], tokens[~more]
+                place, tokens, ranks, at, best = (x[more] for x in (place, tokens, ranks, at, best))
+            # The pair becomes one token; what follows moves up by one.
+            row, columns = np.arange(len(place)), np.arange(tokens.shape[1] - 1)
+            tokens = np.take_along_axis(tokens, columns + (columns > at[:, None]), axis=1)
+            tokens[row, at] = self.made[best]
+            ranks = np.take_along_axis(ranks, columns[:-1] + (columns[:-1] >= at[:, None]), axis=1)
+            before, after = np.flatnonzero(at > 0), np.flatnonzero(at < ranks.shape[1])
+            ranks[before, at[before] - 1] = self._pair_rank(tokens[before, at[before] - 1], tokens[before, at[before]])
+            ranks[after, at[after]] = self._pair_rank(tokens[after, at[after]], tokens[after, at[after] + 1])
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of words in byte letters: propose, test, and merge the rest.
+
+        Returns all tokens, and where those of each word begin and how many they are.
+        """
         proposals = [self.propose(w) for w in words]
         sizes = np.fromiter(map(len, proposals), dtype=np.int64, count=len(words))
-        flat = np.fromiter((t for p in proposals for t in p), dtype=np.int64, count=int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(proposals), dtype=np.int64, count=int(sizes.sum()))
+        first = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(words)), sizes)
         inside = owner[1:] == owner[:-1]
         fits = self.compatible(flat[:-1][inside], flat[1:][inside])
-        for i in np.unique(owner[1:][inside][~fits]).tolist():
-            proposals[i] = self.merge_long(words[i]) if len(words[i]) > 200 else self.merge(words[i])
-        return proposals
+        failed = np.unique(owner[1:][inside][~fits])
+        found, end = [flat], len(flat)
+
+        def put(place: np.ndarray, tokens: np.ndarray) -> None:
+            nonlocal end
+            real = tokens >= 0
+            sizes[place] = real.sum(axis=1)
+            first[place] = end + np.cumsum(sizes[place]) - sizes[place]
+            found.append(tokens[real])
+            end += len(found[-1])
+
+        lengths = np.array([len(words[i]) for i in failed.tolist()], dtype=np.int64)
+        for i in failed[lengths > SIDE_BY_SIDE].tolist():
+            put(np.array([i]), np.array([self.merge_long(words[i])]))
+        widths = [0, *(w for w in (6, 8, 10, 13, 17, 24, 36) if w < SIDE_BY_SIDE), SIDE_BY_SIDE]
+        for low, high in zip(widths, widths[1:]):
+            alike = failed[(lengths > low) & (lengths <= high)]
+            if len(alike):
+                for place, tokens in self.merge([words[i] for i in alike.tolist()]):
+                    put(alike[place], tokens)
+        return np.concatenate(found).astype(np.int32), first, sizes
 
     def merge_long(self, word: str) -> list[int]:
-        """The same as :meth:`merge` for words of any length, with a heap of
+        """The same as :meth:`merge` for one word of any length, with a heap of
         pairs over a linked list instead of a scan for each merge."""
         import heapq
 
@@ -191,61 +232,65 @@ class BytePairCodec:
         return [t for t in tokens if t >= 0]
 
     def forget(self) -> None:
-        self.words = {}
-        self.pieces = {s: (1, str(i), s) for s, i in self.special.items()}
-
-    def learn(self, chunks: Iterable[str]) -> None:
-        """Encode texts without white space that are not remembered yet."""
-        chunks = set(chunks)
-        if len(self.pieces) + len(chunks) > REMEMBERED_WORDS:
+        """Drop all remembered words but the special tokens."""
+        self.known = {text: i for i, text in enumerate(self.special)}
+        self.tokens = np.array(list(self.special.values()), dtype=np.int32)
+        self.first, self.sizes = np.arange(len(self.special)), np.ones(len(self.special), dtype=np.int64)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not remembered yet."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.forget()
-        split = {}
-        for chunk in [c for c in chunks if c not in self.pieces]:
-            if chunk.isascii() and chunk.isalpha():
-                split[chunk] = [chunk.lower()]
+            new = [w for w in words if w not in self.known]
+        if new:
+            plain = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in new]
+            tokens, first, sizes = self.encode_words(plain)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.first, self.sizes = np.r_[self.first, first + len(self.tokens)], np.r_[self.sizes, sizes]
+            self.tokens = np.r_[self.tokens, tokens]
+
+    def split(self, text: str) -> list[str]:
+        """The text's words in lower case, without white space, special tokens as they are."""
+        parts = self.special_pattern.split(text) if self.special_pattern and "<|" in text else [text]
+        words = []
+        for i, part in enumerate(parts):
+            if i % 2:
+                words.append(part)
                 continue
             # One capital sigma has two small forms in running text; the
             # vocabulary's lower case always takes the first.
-            plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-            split[chunk] = self.word_pattern.findall(plain.lower())
-        new = [w for w in {w for words in split.values() for w in words} if w not in self.words]
-        if new:
-            self.words.update(zip(new, self.encode_words([w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in new]), strict=True))
-        for chunk, words in split.items():
-            ids = self.words[words[0]] if len(words) == 1 else [t for w in words for t in self.words[w]]
-            self.pieces[chunk] = (len(ids), " ".join(map(str, ids)), " ".join([self.texts[i] for i in ids]))
-
-    def chunks(self, text: str) -> list[str]:
-        """The text's pieces between white space, special tokens apart."""
-        split = _SPACE.split if _SEPARATORS.search(text) else str.split
-        if "<|" not in text or self.special_pattern is None:
-            return [c for c in split(text) if c]
-        parts = self.special_pattern.split(text)
-        return [c for i, p in enumerate(parts) for c in ([p] if i % 2 else split(p)) if c]
-
-    def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
-        """For each text, its pieces as (tokens, ids joined, tokens' texts joined)."""
-        split = [self.chunks(t) for t in texts]
-        self.learn(c for own in split for c in own)
-        for own in split:
-            yield list(map(self.pieces.__getitem__, own))
+            plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            words += self.word_pattern.findall(plain.lower())
+        return words
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [self.split(t) for t in texts]
+        words = list(chain.from_iterable(split))
+        self.learn(set(words))
+        at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        sizes = self.sizes[at]
+        ends = np.r_[0, np.cumsum(sizes)]
+        tokens = self.tokens[np.repeat(self.first[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[np.cumsum([0, *map(len, split)])]
+        return [tokens[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The tokens' texts with their word-end marks, joined by spaces."""
+        return " ".join(self.spelled_texts[ids].tolist())
 
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-def _ids(found: list[tuple[int, str, str]]) -> dict:
-    ids = [int(i) for _, joined, _ in found for i in joined.split()]
+def _ids(codec: BytePairCodec, ids: np.ndarray) -> dict:
     return {"n_tokens": len(ids), "token_ids": ids}
 
 
-def _digests(found: list[tuple[int, str, str]]) -> dict:
-    return {
-        "n_tokens": sum([n for n, _, _ in found]),
-        "ids_sha256": _digest(" ".join([i for n, i, _ in found if n])),
-        "decoded_sha256": _digest(" ".join([t for n, _, t in found if n])),
-    }
+def _digests(codec: BytePairCodec, ids: np.ndarray) -> dict:
+    return {"n_tokens": len(ids), "ids_sha256": _digest(" ".join(codec.spelled_ids[ids].tolist())), "decoded_sha256": _digest(codec.decode(ids))}
 
 
 _CODECS: dict[str, BytePairCodec] = {}
@@ -275,7 +320,7 @@ def _encoded(docs: DataFrame, definition: str, text_col: str, carry: list[str],
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
-                found = [row(x) for x in codec.encode(part.column(part.num_columns - 1).to_pylist())]
+                found = [row(codec, ids) for ids in codec.encode(part.column(part.num_columns - 1).to_pylist())]
                 made = [pa.array([f[n] for f in found], type=_ARROW[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], [*part.schema.names[:-1], *names])
         codec.forget()  # the worker may serve other jobs next
