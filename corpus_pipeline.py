@@ -24,7 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each distinct text: the one with the largest id."""
     index = exact_duplicates.DigestIndex(spark, fresh_dir(spark, "digest-index"))
-    return exact_duplicates.drop_duplicates(docs, index)
+    kept = exact_duplicates.drop_duplicates(docs, index)
+    index.close()
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -127,3 +127,15 @@ def test_similar_sets_give_few_links():
     for _ in links:
         reached |= {x for pair in left if set(pair) & reached for x in pair}
     assert reached == set(ids.tolist())
+
+
+def test_reopened_index_keeps_its_buckets(spark):
+    place = fresh_dir(spark, "index")
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    first = exact_duplicates.DigestIndex(spark, place, buckets=4)
+    assert exact_duplicates.find_duplicates(docs, first).where("kept").count() == 40
+    first.close()
+    again = exact_duplicates.DigestIndex(spark, place)
+    later = docs.selectExpr("doc_id + 100 as doc_id", "text")
+    assert again.buckets == 4
+    assert exact_duplicates.find_duplicates(later, again).where("kept").count() == 0

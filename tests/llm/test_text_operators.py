@@ -3,7 +3,8 @@ import re
 
 import numpy as np
 import pytest
-from tilth.llm import main_text, mixing, personal_data, quality, token_counts, toxicity
+from pyspark.sql import functions as F
+from tilth.llm import labelled, main_text, mixing, personal_data, quality, token_counts, toxicity
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -191,3 +192,23 @@ def test_mixing_leaves_no_document_out(spark, odd_dir):
     assert mixed.columns == docs.columns
     assert docs.exceptAll(mixed).count() == 0
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_mixing_keeps_columns_of_its_own_names(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("n_words", F.lit("own")).withColumn("membership", F.lit(7))
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.where("n_words <> 'own' or membership <> 7").count() == 0
+
+
+def test_rates_of_an_empty_table(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    nothing = mixing.rates(docs.limit(0))
+    assert nothing.schema.simpleString() == mixing.rates(docs).schema.simpleString() and nothing.count() == 0
+
+
+def test_samples_take_one_document_for_each_id(spark):
+    docs = spark.createDataFrame([(1, "a b", "en")] * 50 + [(2, "c d", "de")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    assert labelled.labelled_rows(docs, labels, "toxic", 4, 9, most=1).count() == 1
+    assert labelled.labelled_rows(docs, labels, "toxic", 4, 9, most=5).count() == 2

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +28,30 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.buckets = spark, path, buckets
+        self.spark, self.path = spark, path
+        self.buckets = self._settled(buckets)
         self.table = f"digest_index_{uuid.uuid4().hex[:12]}"
-        location = path.replace("'", "\\'")
+        location = f"{path}/digests".replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def _settled(self, buckets: int) -> int:
+        """The number of buckets that the index was made with, noted beside its data."""
+        note = f"{self.path}/buckets"
+        try:
+            return self.spark.read.schema("buckets int").parquet(note).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(note)
+        return buckets
+
+    def close(self) -> None:
+        """Drop the session's name for the index; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -80,7 +97,9 @@ def find_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate decisions for every document against a new index."""
     index = DigestIndex(spark, fresh_dir(spark, "digest-index"))
-    return find_duplicates(read_table(spark, data_dir, "documents"), index)
+    found = find_duplicates(read_table(spark, data_dir, "documents"), index)
+    index.close()
+    return found
 
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -25,8 +25,9 @@ def labelled_rows(
 
     The ids are chosen by their hash, so every run and every partitioning
     yields the same sample.  An id that is labelled twice counts once, with its
-    larger label; rows without id or label are passed over.  The chosen ids, not
-    the documents, travel to the join, so the texts are never shuffled.
+    larger label, and of documents that share an id one is taken; rows without id or
+    label are passed over.  The chosen ids, not the documents, travel to the join, so
+    only chosen texts are shuffled.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (fold(id_col, folds) != held_out))
@@ -36,7 +37,8 @@ def labelled_rows(
         .limit(most)
     )
     texts = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("__id"), texts.alias("text")).join(F.broadcast(chosen), "__id").select("text", F.col("__label").alias("label"))
+    found = docs.select(F.col(id_col).alias("__id"), texts.alias("text")).join(F.broadcast(chosen), "__id")
+    return found.groupBy("__id", "__label").agg(F.min("text").alias("text")).select("text", F.col("__label").alias("label"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, folds: int, held_out: int, most: int) -> tuple[list[str], list[int]]:

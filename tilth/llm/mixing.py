@@ -2,9 +2,10 @@
 
 A classifier trained on a bounded table of labelled documents gives each document
 its probabilities over domains, so a text of two languages counts for both.  The
-rates at which documents are repeated are then fitted by Newton steps
-on a least-squares problem: expected tokens per domain against their targets.
-Every step is one aggregate over a narrow table; all of it is DataFrame work.
+rates at which documents are repeated are then fitted by projected gradient steps on
+a least-squares problem: expected tokens per domain against their targets, with no
+rate below its least value.  Every step is one aggregate over a narrow table; all of
+it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ TRAINING_DOCUMENTS = 4_000
 WORD_BUCKETS = 1_024
 #: Words that a document's evidence counts as; keeps long mixed texts mixed.
 EVIDENCE_WORDS = 25.0
-#: Steps for one size of the mixed corpus; a handful suffices where targets can be reached.
-MAX_STEPS = 60
+#: Steps for one size of the mixed corpus, and how much of the gap each must close at least.
+MAX_STEPS, LEAST_GAIN = 60, 0.05
+#: Names of added columns while the input's own are kept.
+OWN = {"words": "__n_words", "membership": "__membership"}
 #: Distance of a domain's share of tokens from its target that counts as reached.
 TOLERANCE = 1e-6
 
@@ -41,14 +44,16 @@ def with_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def fit_domains(docs: DataFrame, domain_col: str, domains: list[str], most: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], PipelineModel]:
-    """Learn to tell ``domains`` by their words from at most ``most`` documents.
+    """Learn to tell ``domains`` by their words from at most ``most`` documents, one for each id.
 
     Returns the domains that occur, in the order of the model's probabilities.
     """
     labelled = docs.where(F.col(domain_col).isin(domains) & F.col(text_col).isNotNull())
-    chosen = labelled.select(F.col(id_col).alias("__id"), F.col(domain_col).alias("__domain")).orderBy(F.xxhash64(id_col), id_col).limit(most)
+    chosen = labelled.select(F.col(id_col).alias("__id"), F.col(domain_col).alias("__domain"))
+    chosen = chosen.groupBy("__id").agg(F.min("__domain").alias("__domain")).orderBy(F.xxhash64("__id"), "__id").limit(most)
     place = fresh_dir(docs.sparkSession, "domain-sample")
-    labelled.select(F.col(id_col).alias("__id"), text_col).join(F.broadcast(chosen), "__id").write.parquet(place)
+    texts = labelled.select(F.col(id_col).alias("__id"), text_col).join(F.broadcast(chosen), "__id")
+    texts.groupBy("__id", "__domain").agg(F.min(text_col).alias(text_col)).write.parquet(place)
     sample = docs.sparkSession.read.parquet(place)
     present = sorted(r[0] for r in sample.select("__domain").distinct().collect())
     if not present:
@@ -63,20 +68,20 @@ def fit_domains(docs: DataFrame, domain_col: str, domains: list[str], most: int
     return present, Pipeline(stages=stages).fit(with_words(sample.withColumn("__label", number.cast("double")), text_col))
 
 
-def with_memberships(docs: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
-    """Append ``n_words`` and ``membership``, the probabilities of the domains.
+def with_memberships(docs: DataFrame, model: PipelineModel, text_col: str = "text", words: str = "n_words", membership: str = "membership") -> DataFrame:
+    """Append the number of words and the ``membership``, the probabilities of the domains.
 
     Null and empty texts have no words and the memberships of the sample at large.
     """
     return (
         model.transform(with_words(docs, text_col))
-        .withColumn("n_words", F.size("__words").cast("long"))
-        .withColumn("membership", vector_to_array("__probability"))
+        .withColumn(words, F.size("__words").cast("long"))
+        .withColumn(membership, vector_to_array("__probability"))
         .drop("__words", "__counts", "__shares", "__features", "__raw", "__probability", "__prediction")
     )
 
 
-def fit_rates(memberships: DataFrame, targets: list[float], least: float = 0.0, growth: float | None = None) -> Column:
+def fit_rates(memberships: DataFrame, targets: list[float], least: float = 0.0, growth: float | None = None, words: str = "n_words", membership: str = "membership") -> Column:
     """Rates of at least ``least`` that bring expected tokens per domain to ``targets``.
 
     ``growth`` is the size of the mixed corpus over that of the input.  By
@@ -85,72 +90,75 @@ def fit_rates(memberships: DataFrame, targets: list[float], least: float = 0.0,
     these change documents least.  Warns when a share of the mixed tokens stays
     more than ``TOLERANCE`` from its target.
     """
-    d = len(targets)
-    share = [F.col("membership")[k] for k in range(d)]
-    tokens = F.col("n_words").cast("double")
+    share = [F.col(membership)[k] for k in range(len(targets))]
+    tokens = F.col(words).cast("double")
     start = max(1.0, least)
     wanted = np.array(targets) / sum(targets)
 
-    def free(slopes: np.ndarray) -> Column:
-        return sum((a * float(s) for a, s in zip(share, slopes, strict=True)), F.lit(start))
-
-    def measure(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Objective without its target term, tokens per domain and second moments."""
-        rate = free(slopes)
-        kept = F.greatest(F.lit(float(least)), rate)
-        moving = F.when(rate >= least, tokens).otherwise(0.0)
-        sums = [F.sum(tokens * (kept * rate - kept * kept / 2)), *(F.sum(tokens * kept * a) for a in share), *(F.sum(moving * a * b) for a in share for b in share)]
-        found = np.array([x or 0.0 for x in memberships.select(*sums).first()])
-        return found[0], found[1 : d + 1], found[d + 1 :].reshape(d, d)
-
-    slopes = np.zeros(d)
-    value, reached, moments = measure(slopes)
-    total = reached.sum() / start
+    def rate(moved: np.ndarray) -> Column:
+        """All steps so far at once, then the projection onto rates of at least ``least``."""
+        return F.greatest(F.lit(float(least)), sum((a * float(m) for a, m in zip(share, moved, strict=True)), F.lit(start)))
+
+    def reach(moved: np.ndarray) -> np.ndarray:
+        kept = tokens * rate(moved)
+        return np.array([x or 0.0 for x in memberships.select(*(F.sum(kept * a) for a in share)).first()])
+
+    moved = np.zeros(len(targets))
+    reached = reach(moved)
+    own = reached / start
+    total = own.sum()
     if total == 0:
         return F.lit(start)
-    ridge = moments * 1e-6 + np.eye(d) * total * 1e-9
     growths = [growth]
     if growth is None:
-        smallest = max(1.0, float(np.max(least * reached / start / total / np.maximum(wanted, 1e-12))))
+        smallest = max(1.0, float(np.max(least * own / total / np.maximum(wanted, 1e-12))))
         growths = [smallest * more for more in ((1.0, 1.02, 1.05, 1.1, 1.2, 1.5, 2.0) if least > 0 else (1.0,))]
     for size in growths:
-        aim = size * total * wanted
+        aim, last = size * total * wanted, np.inf
         for _ in range(MAX_STEPS):
             gap = reached - aim
             if np.abs(gap).max() < TOLERANCE * size * total:
-                return F.greatest(F.lit(float(least)), free(slopes))
-            step, length = np.linalg.solve(moments + ridge, gap), 1.0
-            # A full step may overshoot where rates are cut off: shorten it until it gains.
-            while length > 1e-3:
-                tried = measure(slopes - length * step)
-                if tried[0] - aim @ (slopes - length * step) <= value - aim @ slopes - 1e-4 * length * (gap @ step):
-                    break
-                length /= 2
-            else:
-                break
-            slopes = slopes - length * step
-            value, reached, moments = tried
+                return rate(moved)
+            if np.abs(gap).sum() > (1 - LEAST_GAIN) * last:
+                break  # rates at their least value keep this size from its targets
+            last = np.abs(gap).sum()
+            # A document's gradient is its share of each domain's gap.  A domain's own
+            # tokens bound how far the totals can move, so such a step never overshoots.
+            moved = moved - gap / np.maximum(own, 1e-9 * total)
+            reached = reach(moved)
     off = np.abs(reached / reached.sum() - wanted).max()
     if off > TOLERANCE:
         warnings.warn(f"the mixed corpus misses a target share of tokens by {off:.6f}", stacklevel=2)
-    return F.greatest(F.lit(float(least)), free(slopes))
+    return rate(moved)
 
 
 def _fit(docs: DataFrame, weights: dict[str, float], domain_col: str, least: float) -> tuple[PipelineModel, list[str], DataFrame, Column]:
     domains, model = fit_domains(docs, domain_col, list(weights))
     place = fresh_dir(docs.sparkSession, "memberships")
-    with_memberships(docs.select("doc_id", "text"), model).drop("text").write.parquet(place)
+    with_memberships(docs.select("doc_id", "text"), model, **OWN).drop("text").write.parquet(place)
     memberships = docs.sparkSession.read.parquet(place)
-    return model, domains, memberships, fit_rates(memberships, [weights[x] for x in domains], least)
+    return model, domains, memberships, fit_rates(memberships, [weights[x] for x in domains], least, **OWN)
+
+
+def rates(docs: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS, domain_col: str = "lang") -> DataFrame:
+    """``doc_id``, ``n_words``, ``membership`` by domain and the ``rate`` at which to
+    draw each document so that domains take their target share of tokens.
+
+    Null and empty texts have no words, and a rate like any other; documents without a
+    domain take part by their words alone.  Repeated rows count, and are returned, as
+    often as they occur.  An empty table gives an empty result.
+    """
+    if docs.isEmpty():
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("n_words", "long"), ("membership", "map<string, double>"), ("rate", "double"))]
+        return docs.select("doc_id", *nothing)
+    _, domains, memberships, rate = _fit(docs, weights, domain_col, least=0.0)
+    named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col(OWN["membership"]))
+    return memberships.select("doc_id", F.col(OWN["words"]).alias("n_words"), named.alias("membership"), rate.alias("rate"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document its words, its membership of each language and the rate
-    at which to draw it so that languages take their target share of tokens."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    _, domains, memberships, rate = _fit(docs, TARGET_WEIGHTS, "lang", least=0.0)
-    named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("membership"))
-    return memberships.withColumn("rate", rate).withColumn("membership", named).select("doc_id", "n_words", "membership", "rate")
+    """The rate of every document that gives languages their target share of tokens."""
+    return rates(read_table(spark, data_dir, "documents"))
 
 
 def mix(docs: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS, domain_col: str = "lang") -> DataFrame:
@@ -166,4 +174,4 @@ def mix(docs: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS, domain_col:
     model, _, _, rate = _fit(docs, weights, domain_col, least=1.0)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     copies = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(F.col("__rate") + chance).cast("int")))
-    return with_memberships(docs, model).withColumn("__rate", rate).withColumn("__copy", F.explode(copies)).select(*columns)
+    return with_memberships(docs, model, **OWN).withColumn("__rate", rate).withColumn("__copy", F.explode(copies)).select(*columns)
