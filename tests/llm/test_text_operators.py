@@ -212,3 +212,46 @@ def test_samples_take_one_document_for_each_id(spark):
     labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
     assert labelled.labelled_rows(docs, labels, "toxic", 4, 9, most=1).count() == 1
     assert labelled.labelled_rows(docs, labels, "toxic", 4, 9, most=5).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="with-sidebar"><article><p>Story</p></article></div>', "Story"),
+        ('<div class="widget"><article><p>Story</p><div class="ad">Buy</div></article></div><p>other</p>', "Story"),
+        ('<div class="sidebar"><article>Teaser</article></div><article>Story</article>', "Story"),
+        ('<article><div class="post-header"><h1>Title</h1></div><div class="related-work"><p>Others did this</p></div></article>', "Title\nOthers did this"),
+        ('<article>Story</article><section><article class="comment">Nice</article></section><div id="comments-list"><article>Me too</article></div>', "Story"),
+        ('<article>Story <span class="ad-slot">Buy</span> goes on</article><div class="site-header">Menu</div>', "Story\ngoes on"),
+        ("<aside><article>Teaser</article></aside>", ""),
+        (None, ""),
+    ],
+)
+def test_names_of_elements_decide_only_as_a_whole(page, text):
+    inside, outside = main_text.blocks(page or "")
+    assert "\n".join(inside) == text
+    assert not inside or "Menu" not in outside
+
+
+def test_repeated_pages_keep_their_text(spark):
+    story = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, "http://a.example/x", f"<p>{story}</p>"), (2, "http://a.example/x", f"<p>{story}</p>"), (3, "http://a.example/y", "<p>short</p>")]
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(1, story), (2, story), (3, "short")]
+
+
+def test_shared_runs_equal_a_plain_search(spark):
+    """Made-up pages without articles: a word stays unless eight words around it occur on another page too."""
+    rng = random.Random(8)
+    passages = [[f"p{i}w{k}" for k in range(rng.randint(5, 20))] for i in range(12)]
+    pages = [[w for _ in range(4) for w in rng.choice(passages) + [f"own{i}"] * rng.randint(0, 3)] for i in range(40)]
+    runs = [{tuple(p[k : k + 8]) for k in range(len(p) - 7)} for p in pages]
+    expected = {}
+    for i, page in enumerate(pages):
+        others = set().union(*(r for j, r in enumerate(runs) if j != i and pages[j] != page))
+        covered = {k + n for k in range(len(page) - 7) if tuple(page[k : k + 8]) in others for n in range(8)}
+        expected[i] = " ".join(w for k, w in enumerate(page) if k not in covered)
+    rows = [(i, "http://a.example/", f"<p>{' '.join(p)}</p>") for i, p in enumerate(pages)]
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r.page_id: r.text for r in found} == expected
+    assert any(len(t.split()) < len(pages[i]) for i, t in expected.items())

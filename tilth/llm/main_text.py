@@ -38,23 +38,42 @@ BLOCK = {
 }
 CONTENT = {"article", "main"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "svg", "object", "canvas", "head"}
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
-MARKED = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|newsletter|subscribe|menu|navbar|nav|"
-    r"navigation|breadcrumbs?|sidebar|side-bar|complementary|footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|"
-    r"recommend\w*|pagination|pager|widget|toolbar|contentinfo|search)(?![a-z])",
-    re.I,
+#: Class names, ids and roles of menus, adverts, notices and the like, and of readers' comments.
+MARKS = set(
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommendations recommended related search "
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENTS = set("comment comments disqus replies reply respond".split())
+#: Words that may stand beside those in a name, as in ``site-header`` or ``ad-slot``.
+NEUTRAL = set("area bar block bottom box container global left links list main primary right secondary section signup site slot top wrapper".split())
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _marked(names: str) -> int:
+    """2 if a name says that an element holds comments, 1 if other boilerplate, else 0.
+
+    Only whole names count: an element ``with-sidebar`` is not a sidebar.
+    """
+    found = 0
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name)) - NEUTRAL
+        if words and words <= MARKS | COMMENTS:
+            found = max(found, 2 if words & COMMENTS else 1)
+    return found
+
+
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """The text blocks of a page's declared articles, and the open ones outside."""
-    inside: list[str] = []
-    outside: list[str] = []
+    """The text blocks of a page's declared articles, and the open ones outside.
+
+    An article inside an element whose name marks it as boilerplate counts if the page
+    has no other; one inside a boilerplate element proper, or among comments, never.
+    """
+    found: tuple[list[str], ...] = ([], [], [])
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, within content, within boilerplate
-    content = dropped = False
+    stack: list[tuple[str, int, int]] = []  # element, and the two states outside it
+    # Content: 1 in an article, 2 in one that a marked element holds.  Dropped: 1 by name, 2 for good.
+    content = dropped = 0
     at, end = 0, len(page)
 
     def close() -> None:
@@ -62,7 +81,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                (inside if content else outside).append(text)
+                found[content].append(text)
 
     while at < end:
         tag = TAG.search(page, at)
@@ -81,7 +100,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         if tag[1] or tag[4]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
-                if stack[depth][1:] != (content, dropped) or any(s[1:] != (content, dropped) for s in stack[depth:]):
+                if any(s[1:] != (content, dropped) for s in stack[depth:]):
                     close()
                 content, dropped = stack[depth][1:]
                 del stack[depth:]
@@ -90,15 +109,22 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             at = closing.end() if closing else end
         elif name not in VOID:
             attributes = tag[3] or tag[6] or ""
-            named = " ".join(a or b or c for a, b, c in NAMING.findall(attributes)) if "=" in attributes else ""
+            marked = _marked(" ".join(a or b or c for a, b, c in NAMING.findall(attributes))) if "=" in attributes and name not in {"html", "body"} else 0
+            before = content, dropped
+            if name in CONTENT and marked < 2:
+                now = (2, 0) if dropped == 1 and not content else (content or 1, dropped)
             # A heading group inside an article belongs to it.
-            off = name in BOILERPLATE and not (name == "header" and content) or bool(named and name not in {"html", "body"} | CONTENT and MARKED.search(named))
-            if off and not dropped or name in CONTENT and not content:
+            elif name in CONTENT or name in BOILERPLATE and not (name == "header" and content):
+                now = content, 2
+            else:
+                now = content, max(dropped, marked)
+            if now != before:
                 close()
-            stack.append((name, content, dropped))
-            content, dropped = content or name in CONTENT, dropped or off
+            stack.append((name, *before))
+            content, dropped = now
     close()
-    return inside, outside
+    outside, inside, held = found
+    return inside or held, outside
 
 
 def runs(host: str, own: list[str]) -> list[int]:
@@ -137,8 +163,8 @@ def unique_runs(pages: list[list[str]]) -> list[list[str]]:
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of pages that markup settles; the open blocks of every page; and for
-    pages that are not settled a key of their host and blocks."""
+    """Text of pages that markup settles, null for others; the open blocks of every
+    page; and a key of its host and these blocks."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
             rows = batch.slice(start, ROWS_AT_A_TIME)
@@ -148,7 +174,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 settled = bool(inside) or not outside
                 texts.append("\n".join(inside) if settled else None)
                 opened.append(outside)
-                keys.append(None if settled else hashlib.blake2b("\n".join([host, *outside]).encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                keys.append(hashlib.blake2b("\n".join([host, *outside]).encode("utf-8", "surrogatepass"), digest_size=16).digest())
             columns = [rows["host"], rows["id"], rows["url"], pa.array(texts, pa.string()), pa.array(opened, pa.list_(pa.string())), pa.array(keys, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["host", "id", "url", "text", "blocks", "page"])
 
@@ -188,7 +214,8 @@ def _strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
-    Blocks are joined by line feeds.  Null and empty pages give an empty text.
+    Blocks are joined by line feeds.  Null and empty pages give an empty text; repeated
+    pages are returned as often as they occur, each with the text it has alone.
     Pages are parsed once, where they lie.  Runs are counted over whole hosts, but
     dealt out by run, so a host with very many pages spreads over all tasks.
     """
@@ -200,13 +227,15 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     place = fresh_dir(spark, "page-blocks")
     source.mapInArrow(_parse, f"host string, id {kinds['id']}, url {kinds['url']}, text string, blocks array<string>, page binary").write.parquet(place)
     parsed = spark.read.parquet(place)
-    texts = parsed.where("page is null").select("id", "url", "text")
-    unsettled = parsed.where("page is not null")
+    texts = parsed.where("text is not null").select("id", "url", "text")
+    unsettled = parsed.where("text is null")
     if not unsettled.isEmpty():
-        counts = parsed.select("host", "blocks").mapInArrow(_count_runs, "run long, n long")
+        # A page that occurs twice shares nothing with itself.
+        distinct = parsed.where(F.size("blocks") > 0).select("host", "blocks", "page").dropDuplicates(["page"]).select("host", "blocks")
+        counts = distinct.mapInArrow(_count_runs, "run long, n long")
         shared = counts.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")
         # Pages with equal host and blocks share a key, and what is shared on them is equal too.
-        found = unsettled.select("host", "blocks", "page").mapInArrow(_page_runs, "page binary, run long").join(shared, "run").groupBy("page").agg(F.collect_set("run").alias("shared"))
+        found = unsettled.select("host", "blocks", "page").dropDuplicates(["page"]).mapInArrow(_page_runs, "page binary, run long").join(shared, "run").groupBy("page").agg(F.collect_set("run").alias("shared"))
         stripped = unsettled.select("host", "id", "url", "blocks", "page").join(found, "page", "left").select("host", "id", "url", "blocks", "shared")
         texts = texts.unionByName(stripped.mapInArrow(_strip, f"id {kinds['id']}, url {kinds['url']}, text string"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
