@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tilth.llm import labelled, main_text, mixing, personal_data, quality, token_counts, toxicity
@@ -110,6 +111,40 @@ def test_held_out_documents_are_told_apart(spark, data_root, job, label, least):
     assert ranked(both[label].to_numpy(), both["score"].to_numpy()) >= least
 
 
+def test_word_vectors_are_sums_over_all_texts(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["Ab", "cd,", "é7", "x", "x"], k=rng.randint(0, 9))) for _ in range(60)] + [None, "", "  lone\n"]
+    vectors = quality.learn_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4))
+    slot = {w: int(quality.slots_of(pa.array([w]))[0]) for t in texts for w in (t or "").split()}
+    contexts, seen, holding = {w: 0 for w in slot}, dict.fromkeys(slot, 0), dict.fromkeys(slot, 0)
+    for words in ((t or "").split() for t in texts):
+        for i, word in enumerate(words):
+            seen[word] += 1
+            contexts[word] = contexts[word] + sum(vectors.own[slot[other]] for other in words[max(0, i - 1) : i] + words[i + 1 : i + 2])
+        for word in set(words):
+            holding[word] += 1
+    for word, at in slot.items():
+        assert np.allclose(vectors.vectors[at], contexts[word] / seen[word] + vectors.own[at], atol=1e-5)
+        assert np.isclose(vectors.rarity[at], np.log((len(texts) + 1) / (holding[word] + 1)))
+
+
+def test_described_texts_do_not_depend_on_their_company(spark):
+    vectors = quality.WordVectors(3, np.ones(quality.SLOTS), np.ones(quality.SLOTS), np.zeros((quality.SLOTS, quality.WIDTH)))
+    texts = ["one two two THREE!", None, "", "a " * 70_000 + "b", "one"]
+    together = vectors.describe(pa.array(texts))
+    for text, row in zip(texts, together, strict=True):
+        assert np.allclose(vectors.describe(pa.array([text], pa.string()))[0], row)
+    assert not together[1:3].any()
+    assert np.allclose(together[0, -4:], [3 / 4, 1 / 4, np.log(4 / 2), 1])
+
+
+def test_quality_of_empty_tables(spark, odd_dir):
+    docs, labels = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.fit_quality(docs.limit(0), labels)
+    assert quality.quality_scores(docs.limit(0), model).count() == 0
+    assert quality.quality_scores(docs, quality.fit_quality(docs, labels.limit(0))).where("quality between 0 and 1").count() == docs.count()
+
+
 def test_odd_tables_are_scored(spark, odd_dir):
     n = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     assert toxicity.document_toxicity(spark, odd_dir).where("score is not null").count() == n

@@ -39,9 +39,3 @@ def labelled_rows(
     texts = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("__id"), texts.alias("text")).join(F.broadcast(chosen), "__id")
     return found.groupBy("__id", "__label").agg(F.min("text").alias("text")).select("text", F.col("__label").alias("label"))
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, folds: int, held_out: int, most: int) -> tuple[list[str], list[int]]:
-    """The texts and labels of :func:`labelled_rows` as lists, in a fixed order."""
-    rows = labelled_rows(docs, labels, label_col, folds, held_out, most).toPandas().sort_values(["label", "text"], kind="stable")
-    return rows["text"].tolist(), rows["label"].astype(int).tolist()
