@@ -60,6 +60,39 @@ def test_context_reveals_identifiers_without_a_form(spark):
     assert found[101] == []
 
 
+def test_words_before_known_entities_become_patterns(spark):
+    # Made-up numbers and addresses: some have a known form, and tell what follows the same words.
+    rng = random.Random(5)
+    rows = [(i, f"Your customer number {rng.randrange(16**18):018x}a7 is set") for i in range(6)]
+    rows += [(i, f"on day {i} reach us at user{i}@mail.example or at 10{i}.500km") for i in range(10, 20)]
+    rows += [(i, f"meet in room number {i}b-{i}") for i in range(2000, 2006)]
+    rows += [(100, "the customer number K1234567. Thanks"), (101, 'CUSTOMER  Number "K7654321"'), (102, "the room number K1234568, at 2024-05-06"), (103, None), (104, "")]
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100] == [(20, "other", 28)]
+    assert found[101] == [(18, "other", 26)]
+    assert found[102] == found[103] == found[104] == found[2000] == []
+    assert all([kind for _, kind, _ in found[i]] == ["email"] for i in range(10, 20))
+
+
+def test_trust_spreads_over_shared_values(spark):
+    # "a" is known from its own values, "b" only from those that it shares with "a"; "d" is an everyday word.
+    graph = [("a", f"v{i}", int(i < 6), 1) for i in range(8)] + [("b", f"v{i}", int(i < 3), 1) for i in (0, 1, 2, 6, 7)]
+    graph += [("c", f"w{i}", int(i < 3), 1) for i in range(6)] + [("d", f"v{i}", 1, 1) for i in range(6)]
+    totals = [("a", 8), ("b", 6), ("c", 6), ("d", 500)]
+    found = personal_data.confident_patterns(spark.createDataFrame(graph, "cue string, value string, known int, n long"), spark.createDataFrame(totals, "cue string, total long"))
+    assert {r.cue for r in found.collect()} == {"a", "b"}
+
+
+def test_patterns_are_counted_wherever_they_occur(spark):
+    texts = spark.createDataFrame([("Customer number 7, (customer  number: x",), ('the "Number" and\nnumber',), (None,), ("",)], "text string")
+    cues = spark.createDataFrame([("number ",), ("customer number ",), ("customer number:",), ("missing ",)], "cue string")
+    assert {r.cue: r.total for r in personal_data.cue_totals(texts, cues).collect()} == {"number ": 2, "customer number ": 1, "customer number:": 1}
+
+
+def test_personal_data_of_an_empty_table(spark):
+    assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_disguised_words_are_restored(spark):
     rng = random.Random(1)
     clean = ["river", "stone", "window", "garden", "paper", "morning", "silver", "bottle"]
