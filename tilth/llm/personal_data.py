@@ -164,8 +164,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     place = fresh_dir(spark, "mentions")
     known.groupBy("cue", "value").agg(F.max("known").alias("known"), F.count("*").alias("n")).write.parquet(place)
     graph = spark.read.parquet(place)
+    # Written first, so that Spark knows their size and spares the texts a shuffle if they are few.
+    place = fresh_dir(spark, "cues")
+    graph.groupBy("cue").count().where(F.col("count") >= SUPPORT).select("cue").write.parquet(place)
+    candidates = spark.read.parquet(place)
     place = fresh_dir(spark, "cue-totals")
-    cue_totals(docs, graph.groupBy("cue").count().where(F.col("count") >= SUPPORT).select("cue"), text_col).write.parquet(place)
+    cue_totals(docs, candidates, text_col).write.parquet(place)
     span = F.struct("start", F.lit(len(KINDS)).alias("order"), "end")
     more = loose.join(confident_patterns(graph, spark.read.parquet(place)), "cue").groupBy("row").agg(F.collect_set(span).alias("more"))
 
