@@ -1,4 +1,6 @@
 import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -69,6 +71,23 @@ def test_shards_train_apart_and_are_averaged(spark, monkeypatch):
     assert np.allclose(fit_sharded(df, cfg).params, total / 203, atol=1e-12)
 
 
+def test_next_rows_are_read_during_training():
+    asked = [threading.Event() for _ in range(4)]
+
+    def batches():
+        for i in range(3):
+            asked[i].set()
+            yield i
+        asked[3].set()
+
+    with ThreadPoolExecutor(1) as reader:
+        got = []
+        for i in networks._read_ahead(batches(), reader):
+            assert asked[i + 1].wait(10)
+            got.append(i)
+    assert got == [0, 1, 2]
+
+
 def test_job_and_resume(spark, sf_dir, small_dir, scratch):
     hist = N.flower_dense_net_job(spark, sf_dir, output_dir=f"{scratch}/log").orderBy("epoch").collect()
     assert [r.epoch for r in hist] == list(range(1, 51))
