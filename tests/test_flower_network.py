@@ -1,4 +1,5 @@
 import math
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -88,6 +89,19 @@ def test_next_rows_are_read_during_training():
     assert got == [0, 1, 2]
 
 
+def test_whole_number_ids_are_sorted_by_one_number(spark):
+    cfg = N.dense_config(shards=1)
+    df = spark.range(500).select(F.col("id").alias("sample_id"), F.array(F.col("id").cast("double")).alias("features"), F.lit(0).alias("label"), F.lit(0).alias("shard"))
+    for kind, keys in (("long", 1), ("string", 2)):
+        rows = df.withColumn("sample_id", F.col("sample_id").cast(kind)).coalesce(1)
+        ordered = networks._epoch_order(rows, cfg, 2)
+        sort = re.search(r"Sort \[(.*?)\], false", ordered._jdf.queryExecution().optimizedPlan().toString())
+        assert sort[1].count(" ASC") == keys
+        h = F.xxhash64(F.lit(cfg.seed), F.lit(2), F.col("sample_id"))
+        want = rows.orderBy(F.shiftrightunsigned(h, 52), F.shiftrightunsigned(h, 1), h, "sample_id")
+        assert [r.features for r in ordered.collect()] == [r.features for r in want.collect()]
+
+
 def test_job_and_resume(spark, sf_dir, small_dir, scratch):
     hist = N.flower_dense_net_job(spark, sf_dir, output_dir=f"{scratch}/log").orderBy("epoch").collect()
     assert [r.epoch for r in hist] == list(range(1, 51))
