@@ -113,6 +113,19 @@ def test_job_and_resume(spark, sf_dir, small_dir, scratch):
     assert all(math.isfinite(r.loss) for r in resumed)
 
 
+def test_resumed_run_uses_the_prepared_flowers(spark, small_dir, monkeypatch):
+    prepared = []
+
+    def prepare(*args, whole=N.network_data):
+        prepared.append(args)
+        return whole(*args)
+
+    monkeypatch.setattr(N, "network_data", prepare)
+    monkeypatch.setattr(N, "EPOCHS", 2)
+    rows = N.resume_dense_net_training(spark, small_dir, stop_after=1).orderBy("epoch").collect()
+    assert [r.run for r in rows] == ["first", "resumed"] and len(prepared) == 1
+
+
 def test_trained_network_scores_flowers(spark, sf_dir):
     rows = N.score_dense_net_trained(spark, sf_dir).collect()
     test = [r for r in rows if r.part == "test"]

@@ -55,22 +55,27 @@ def dense_config(shards: int, epochs: int = EPOCHS, first_epoch: int = 1) -> Tra
     )
 
 
-def train_dense(spark: SparkSession, data_dir: str, cfg: TrainConfig, init: np.ndarray | None = None):
-    """Train and return (result, history rows with accuracy, final test loss
-    and accuracy)."""
+def train_dense(spark: SparkSession, data_dir: str, cfg: TrainConfig):
+    """:func:`train_on` the stored flowers."""
     data = network_data(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snapshots: dict[int, np.ndarray] = {}
-        epoch_iter = iter(range(cfg.first_epoch, cfg.first_epoch + cfg.epochs))
-
-        def keep(params: np.ndarray) -> float:
-            snapshots[next(epoch_iter)] = params.copy()
-            return float("nan")
-
-        result = fit_sharded(data.where(F.col("part") == "train"), cfg, init=init, evaluate=keep)
-        scores = evaluate_many(data.where(F.col("part") == "test"), cfg.layers, snapshots, cfg.inputs)
+        return train_on(data, cfg)
     finally:
         data.unpersist()
+
+
+def train_on(data: DataFrame, cfg: TrainConfig, init: np.ndarray | None = None):
+    """Train on :func:`network_data` and return (result, history rows with accuracy,
+    final test loss and accuracy)."""
+    snapshots: dict[int, np.ndarray] = {}
+    epoch_iter = iter(range(cfg.first_epoch, cfg.first_epoch + cfg.epochs))
+
+    def keep(params: np.ndarray) -> float:
+        snapshots[next(epoch_iter)] = params.copy()
+        return float("nan")
+
+    result = fit_sharded(data.where(F.col("part") == "train"), cfg, init=init, evaluate=keep)
+    scores = evaluate_many(data.where(F.col("part") == "test"), cfg.layers, snapshots, cfg.inputs)
     history = []
     for h in result.history:
         rows, correct, _ = scores.get(h["epoch"], (0, 0, 0.0))
@@ -119,11 +124,13 @@ def resume_dense_net_training(spark: SparkSession, data_dir: str, stop_after: in
     from the saved weights with a fresh optimiser and continued to epoch 50;
     the history notes which run each epoch came from."""
     path = fresh_dir(spark, "flower-dense-net-resume")
-    first, h1, _ = train_dense(spark, data_dir, dense_config(shards, epochs=stop_after))
-    save_params(spark, first.params, path)
-    _, h2, _ = train_dense(
-        spark, data_dir, dense_config(shards, epochs=EPOCHS - stop_after, first_epoch=stop_after + 1), init=load_params(spark, path)
-    )
+    data = network_data(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, h1, _ = train_on(data, dense_config(shards, epochs=stop_after))
+        save_params(spark, first.params, path)
+        _, h2, _ = train_on(data, dense_config(shards, epochs=EPOCHS - stop_after, first_epoch=stop_after + 1), init=load_params(spark, path))
+    finally:
+        data.unpersist()
     rows = [(*h, "first") for h in h1] + [(*h, "resumed") for h in h2]
     return spark.createDataFrame(rows, "epoch int, loss double, accuracy double, run string")
 
